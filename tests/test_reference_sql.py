@@ -1,0 +1,30 @@
+"""Every job with reference SQL gives the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import as_bag, assert_same_bag, data_root, reference_queries, reference_sql, run_duckdb, spark_bag
+from sheetfold import jobs
+
+STREAMED = {"stream_row_counts", "stream_validate_datasets", "stream_merge_batches"}
+NAMES = [n for n in reference_queries() if n not in STREAMED]
+
+
+def check(spark, name: str, folder: str) -> None:
+    df = getattr(jobs, name)(spark, folder)
+    cols, actual = spark_bag(df)
+    ref_cols, rows = run_duckdb(reference_sql(name), folder)
+    assert sorted(ref_cols) == sorted(cols), (ref_cols, cols)
+    assert_same_bag(as_bag(rows, ref_cols, cols), actual, name)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_small(spark, name):
+    check(spark, name, str(data_root() / "sf0.001"))
+
+
+@pytest.mark.parametrize("name", [n for n in NAMES if n != "repair_dictionary"])
+def test_odd(spark, name):
+    """The copy with NULLs, repeated rows and repeated keys."""
+    check(spark, name, str(data_root() / "odd"))
