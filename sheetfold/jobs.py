@@ -18,6 +18,8 @@ from sheetfold.config import DEFAULT, Settings
 from sheetfold.operators import fold, headers, inbox, mapping, merge, pack, quality
 from sheetfold.plans import consolidate as plan
 from sheetfold.sources import files, tables
+from sheetfold.streaming import incremental
+from sheetfold.streaming.incremental import StreamPaths
 
 # Start of the incremental run reported by ``files_since_cutoff``.
 DEFAULT_CUTOFF = dt.datetime(2026, 7, 1, 0, 0, 0)
@@ -287,3 +289,50 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     out = files.new_work_dir(spark, "csv_round_trip")
     files.write_delimited(_sheets(spark, folder), out)
     return files.read_delimited(spark, out, tables.sheet_schema())
+
+
+# Incremental runs
+
+
+def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
+    base = files.new_work_dir(spark, name)
+    return StreamPaths(checkpoint=f"{base}/checkpoint", output=f"{base}/output")
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    return incremental.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+
+
+def stream_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running counts per dataset while sheet rows stream in; the final counts."""
+    paths = _stream_paths(spark, "stream_row_counts")
+    rows = _table_stream(spark, folder, "sheet_rows", tables.sheet_schema())
+    incremental.start_row_counts(rows, paths)
+    return incremental.row_counts(spark, paths)
+
+
+def stream_validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-processing verdicts of datasets as their files land in the inbox."""
+    paths = _stream_paths(spark, "stream_validate_datasets")
+    inbox_stream = _table_stream(spark, folder, "inbox_files", tables.INBOX_SCHEMA)
+    incremental.start_screening(inbox_stream, _sheets(spark, folder), tables.hand_map(spark, folder), paths)
+    return incremental.screened(spark, paths)
+
+
+def stream_merge_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-only merge of staged rows as they arrive; the final table."""
+    paths = _stream_paths(spark, "stream_merge_batches")
+    schema = tables.batch_schema()
+    staged = _table_stream(spark, folder, "batch_rows", schema)
+    stored = tables.stored_rows(spark, folder)
+    incremental.start_merge(staged, stored, paths)
+    return incremental.merged(spark, stored, schema, paths)
+
+
+def consolidate_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Consolidate the datasets of the files that landed in the inbox; the published rows."""
+    paths = _stream_paths(spark, "consolidate_incremental")
+    prepared = incremental.prepare(tables.hand_map(spark, folder), tables.category_slots(spark, folder))
+    inbox_stream = _table_stream(spark, folder, "inbox_files", tables.INBOX_SCHEMA)
+    incremental.start_consolidation(inbox_stream, _sheets(spark, folder), prepared, paths)
+    return incremental.published(spark, paths)

@@ -34,6 +34,7 @@ from sheetfold.operators.pack import (
 )
 from sheetfold.operators.quality import check_values, flag_rows, pre_check_stats
 from sheetfold.plans.joins import broadcast_if_small
+from sheetfold.sources.files import write_results
 
 
 @dataclass
@@ -190,6 +191,13 @@ def consolidate(
     """
     repaired = repair_dictionary(key_map, settings, strict=True)
     index = read_categories(categories, settings)
+    return consolidate_prepared(sheets, repaired, index, settings)
+
+
+def consolidate_prepared(
+    sheets: DataFrame, repaired: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT
+) -> Consolidation:
+    """``consolidate`` with a dictionary already repaired and checked, and a loaded category list."""
     staged = stage(sheets, repaired, index, settings, settings.null_as_zero, materialise=True)
     verdict = verdicts(staged, settings, settings.null_as_zero).cache()
     accepted = broadcast_if_small(verdict.filter(F.col("status") == "accepted").select("source"))
@@ -202,15 +210,32 @@ def consolidate(
     warn_names = category_warnings(named, index, settings).select(
         "source", F.col("name").alias("subject"), F.col("warning")
     )
-    warn_keys = (
-        result_vs_unmapped(staged.means, index, unmapped_ids, settings)
-        .select("source", F.col("key").alias("subject"), F.col("kind").alias("warning"))
+    warn_keys = result_vs_unmapped(staged.means, index, unmapped_ids, settings).select(
+        "source", F.col("key").alias("subject"), F.col("kind").alias("warning")
     )
     return Consolidation(
         result=result, verdicts=verdict, bad_cells=bad, warnings=warn_names.unionByName(warn_keys)
     )
 
 
+def publish(run: Consolidation, path: str, settings: Settings = DEFAULT) -> None:
+    """Write a run: results per accepted dataset, verdicts, quarantined cells, warnings.
+
+    Results are partitioned by dataset and replace only the datasets
+    written; a rejected dataset keeps whatever was published for it before.
+    """
+    write_results(run.result, f"{path}/results", settings)
+    run.verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(
+        f"{path}/verdicts"
+    )
+    run.bad_cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(
+        f"{path}/quarantine"
+    )
+    run.warnings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(
+        f"{path}/warnings"
+    )
+
+
 def route_datasets(sheets: DataFrame, key_map: DataFrame, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The verdict of every dataset, including checks known only after averaging."""
     repaired = repair_dictionary(key_map, settings, strict=True)

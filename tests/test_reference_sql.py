@@ -7,7 +7,7 @@ import pytest
 from conftest import as_bag, assert_same_bag, data_root, reference_queries, reference_sql, run_duckdb, spark_bag
 from sheetfold import jobs
 
-STREAMED = {"stream_row_counts", "stream_validate_datasets", "stream_merge_batches"}
+STREAMED: set[str] = set()
 NAMES = [n for n in reference_queries() if n not in STREAMED]
 
 
