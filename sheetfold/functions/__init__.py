@@ -8,6 +8,7 @@ from sheetfold.functions.cells import (
     is_header_id,
     is_numeric_text,
     round_mean_half_even,
+    with_rounded_means,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "is_header_id",
     "is_numeric_text",
     "round_mean_half_even",
+    "with_rounded_means",
 ]

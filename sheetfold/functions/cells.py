@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A cell is a number when it matches this pattern: optional spaces and '+',
@@ -20,6 +20,9 @@ NUMERIC_PATTERN = r"^\s*\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?\s*$"
 CELL_DECIMAL = "decimal(28,9)"
 # Wider type for sums of cells, large enough for any fold of six cells.
 SUM_DECIMAL = "decimal(30,9)"
+# Means below this, more than this margin away from a tie, are rounded in double precision.
+FAST_LIMIT = 1e9
+FAST_MARGIN = 1e-6
 
 
 def is_numeric_text(cell: Column) -> Column:
@@ -74,3 +77,53 @@ def round_mean_half_even(total: Column, count: Column) -> Column:
         .otherwise(q + (q % 2))
         .cast("bigint")
     )
+
+
+def with_rounded_means(df: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
+    """Add, for each ``(total, count, out)``, ``out`` = ``round_mean_half_even(total, count)``.
+
+    Most means are far from a tie, and for them the quotient in double
+    precision rounds to the right integer: below ``FAST_LIMIT`` its error is
+    under 1e-6 of a unit, so a fraction more than ``FAST_MARGIN`` away from
+    one half decides the rounding on its own.  The exact integer arithmetic
+    of ``round_mean_half_even`` runs only for the rest, each intermediate in
+    a projection of its own so that it is computed once.
+    """
+    tmp = [f"_rm{i}" for i in range(len(pairs))]
+    step = df.select(
+        "*",
+        *[F.col(t).try_cast(SUM_DECIMAL).alias(f"{x}_s") for x, (t, _, _) in zip(tmp, pairs)],
+        *[F.col(c).cast("decimal(20,0)").alias(f"{x}_n") for x, (_, c, _) in zip(tmp, pairs)],
+        *[
+            F.when(F.col(c) > 0, F.col(t).cast("double") / F.col(c).cast("double")).alias(f"{x}_d")
+            for x, (t, c, _) in zip(tmp, pairs)
+        ],
+    )
+    second = []
+    for x in tmp:
+        s, n, d = F.col(f"{x}_s"), F.col(f"{x}_n"), F.col(f"{x}_d")
+        clear = (d < F.lit(FAST_LIMIT)) & (F.abs(d - F.floor(d) - F.lit(0.5)) > F.lit(FAST_MARGIN))
+        fast = F.when(clear, F.rint(d).cast("bigint"))
+        fits = s.cast("double") < F.lit(9e18) * n.cast("double")
+        second.append(fast.alias(f"{x}_f"))
+        second.append(F.when(~F.coalesce(clear, F.lit(False)) & fits & (n > 0), F.call_function("div", s, n)).alias(f"{x}_q"))
+    step = step.select("*", *second)
+    remainders = []
+    for x in tmp:
+        s, n, q = F.col(f"{x}_s"), F.col(f"{x}_n"), F.col(f"{x}_q")
+        remainders.append(F.when(q.isNotNull(), s - (q.cast("decimal(20,0)") * n).cast("decimal(21,0)")).alias(f"{x}_r"))
+    step = step.select("*", *remainders)
+    outs = []
+    for x, (_, _, out) in zip(tmp, pairs):
+        n, f, q, r = F.col(f"{x}_n"), F.col(f"{x}_f"), F.col(f"{x}_q"), F.col(f"{x}_r")
+        twice = r + r
+        exact = (
+            F.when(q.isNull(), F.lit(None).cast("bigint"))
+            .when(twice > n, q + 1)
+            .when(twice < n, q)
+            .otherwise(q + (q % 2))
+            .cast("bigint")
+        )
+        outs.append(F.coalesce(f, exact).alias(out))
+    drop = [f"{x}_{p}" for x in tmp for p in "sndfqr"]
+    return step.select("*", *outs).drop(*drop)

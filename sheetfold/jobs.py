@@ -41,10 +41,15 @@ def _planned_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULT
 def _means(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     sheets = _sheets(spark, folder)
     index = mapping.dictionary_index(tables.hand_map(spark, folder), settings)
-    rows = quality.flag_rows(headers.data_rows(sheets, settings), index, settings)
-    named = rows.filter(F.col("name").isNotNull()).select("source", settings.key_column, *settings.value_columns, "name")
+    spellings = mapping.spelling_ranks(index)
+    rows = quality.flag_rows(
+        headers.data_rows(sheets, settings), index.join(spellings.select("name", "spelling"), "name", "left"), settings
+    )
+    named = rows.filter(F.col("name").isNotNull()).select(
+        "source", settings.key_column, *settings.value_columns, "name", "spelling"
+    )
     folded = fold.fold_families(named, _plans(sheets, settings), settings)
-    return pack.mean_by_key(folded, settings)
+    return pack.mean_by_key(folded, settings, spellings)
 
 
 def _index(spark: SparkSession, folder: str) -> pack.CategoryIndex:

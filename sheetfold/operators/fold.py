@@ -23,11 +23,16 @@ def plan_columns(settings: Settings = DEFAULT) -> list[str]:
     return cols
 
 
+def _parsed(c: str) -> str:
+    return f"_num_{c}"
+
+
 def _measure(k: int, settings: Settings, null_as_zero: bool) -> Column:
+    """Sum of the parsed cells of output k's input columns (``_num_*`` columns)."""
     mask = F.col(f"mask_{k}")
     total = None
     for j, c in enumerate(settings.value_columns, start=1):
-        value = cell_number(F.col(c))
+        value = F.col(_parsed(c))
         if null_as_zero:
             value = F.when(F.col(f"family_{k}") & F.col(c).isNull(), F.lit(0).cast(CELL_DECIMAL)).otherwise(value)
         term = F.when((mask.bitwiseAND(F.lit(1 << (j - 1)))) != 0, value).otherwise(F.lit(0).cast(CELL_DECIMAL))
@@ -64,10 +69,14 @@ def fold_planned(planned: DataFrame, settings: Settings = DEFAULT, null_as_zero:
     Keeps every other column, adds ``null_family`` (a family cell is NULL),
     and drops the plan columns except ``n_labels``.
     """
+    # Each cell is parsed once, in a projection of its own: every measure
+    # reads the parsed value, so the pattern test and the decimal cast run
+    # once per cell rather than once per cell and measure.
+    parsed = planned.select("*", *[cell_number(F.col(c)).alias(_parsed(c)) for c in settings.value_columns])
     measures = [_measure(k, settings, null_as_zero).alias(f"m{k}") for k in range(1, settings.width + 1)]
     keep = [c for c in planned.columns if c not in plan_columns(settings) or c in ("source", "n_labels")]
     keep = [c for c in keep if c not in settings.value_columns]
-    return planned.select(*keep, *measures, _null_family_cell(settings).alias("null_family"))
+    return parsed.select(*keep, *measures, _null_family_cell(settings).alias("null_family"))
 
 
 def fold_families(

@@ -7,7 +7,7 @@ is never broadcast by force; the planner picks the join from its size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
@@ -35,6 +35,25 @@ def dictionary_index(key_map: DataFrame, settings: Settings = DEFAULT) -> DataFr
     ).filter(F.col("id_key").isNotNull())
 
 
+def spelling_ranks(index: DataFrame) -> DataFrame:
+    """Each distinct name with ``name_key`` (lower case) and ``spelling``.
+
+    ``spelling`` numbers the names sharing one ``name_key`` from 1 in
+    code-point order, so the smallest spelling of a group of names is the
+    one with the smallest number.  An integer combines in a hash
+    aggregation where a string minimum cannot; the window only spans the
+    letter-case variants of one name.
+    """
+    names = index.select("name").filter(F.col("name").isNotNull()).distinct()
+    keyed = names.select("name", id_key(F.col("name")).alias("name_key"))
+    return keyed.withColumn("spelling", F.row_number().over(Window.partitionBy("name_key").orderBy("name")))
+
+
+def with_spelling(index: DataFrame) -> DataFrame:
+    """``index`` with the ``spelling`` number of its name (NULL for a NULL name)."""
+    return index.join(spelling_ranks(index).select("name", "spelling"), "name", "left")
+
+
 def repair_dictionary(key_map: DataFrame, settings: Settings = DEFAULT, strict: bool = True) -> DataFrame:
     """The repaired dictionary: one name per old id; the input is never changed.
 

@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
-from sheetfold.functions.cells import id_key, round_mean_half_even
+from sheetfold.functions.cells import id_key, with_rounded_means
 from sheetfold.plans.joins import broadcast_if_small
 
 # Category lists up to this size are applied as a literal map inside the
 # expressions; longer lists are joined (broadcast behind a size check).
 LITERAL_CATEGORY_LIMIT = 2_000
+# Category lists up to this size are packed with one aggregate per measure and
+# slot; longer lists collect each key's entries and lay them out per row.
+COMPILED_SLOT_LIMIT = 64
 
 
 class CategoryError(ValueError):
@@ -93,7 +96,7 @@ def split_key(key_map: DataFrame, index: CategoryIndex, settings: Settings = DEF
     return split_names(names, index, settings).select("name", "key", "slot", "kind", "warning")
 
 
-def mean_by_key(folded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def mean_by_key(folded: DataFrame, settings: Settings = DEFAULT, spellings: DataFrame | None = None) -> DataFrame:
     """Per dataset and name (ignoring case): row count and rounded means.
 
     ``folded`` holds re-keyed, folded rows: source, n_labels, name, m1..mN
@@ -101,15 +104,25 @@ def mean_by_key(folded: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     ``rk`` is the exact mean of the non-NULL ``mk``, rounded half to even.
     Sums and counts combine map-side, so a dominant name costs no more than
     any other.
+
+    With ``spellings`` (``spelling_ranks`` of the dictionary) and a
+    ``spelling`` column on the rows, the group keeps the smallest spelling
+    number instead of the smallest string and looks the name up afterwards;
+    every buffer is then fixed-width and the aggregation is a compiled hash
+    aggregation instead of a sort.
     """
-    aggs = [F.min("name").alias("name"), F.count(F.lit(1)).alias("n_rows"), F.max("null_family").alias("null_family")]
+    by_number = spellings is not None and "spelling" in folded.columns
+    first = F.min("spelling").alias("_spelling") if by_number else F.min("name").alias("name")
+    aggs = [first, F.count(F.lit(1)).alias("n_rows"), F.max("null_family").alias("null_family")]
     for k in range(1, settings.width + 1):
         aggs += [F.sum(f"m{k}").alias(f"_s{k}"), F.count(f"m{k}").alias(f"_c{k}")]
     grouped = folded.groupBy("source", "n_labels", id_key(F.col("name")).alias("name_key")).agg(*aggs)
-    rounded = [
-        round_mean_half_even(F.col(f"_s{k}"), F.col(f"_c{k}")).alias(f"r{k}") for k in range(1, settings.width + 1)
-    ]
-    return grouped.select("source", "n_labels", "name", "n_rows", "null_family", *rounded)
+    if by_number:
+        names = spellings.select("name_key", F.col("spelling").alias("_spelling"), "name")
+        grouped = grouped.join(names, ["name_key", "_spelling"])
+    pairs = [(f"_s{k}", f"_c{k}", f"r{k}") for k in range(1, settings.width + 1)]
+    rounded = with_rounded_means(grouped, pairs)
+    return rounded.select("source", "n_labels", "name", "n_rows", "null_family", *settings.rounded_columns)
 
 
 def _truncated(k: int, settings: Settings) -> Column:
@@ -135,14 +148,35 @@ def pack_categories(means: DataFrame, index: CategoryIndex, settings: Settings =
     trunc = split.select(
         "source", "n_labels", "key", "slot", "kind", *[_truncated(k, settings).alias(f"t{k}") for k in range(1, width + 1)]
     )
+
+    def labelled(k: int, value: Column) -> Column:
+        return F.when(F.lit(k) <= F.col("n_labels"), value)
+
+    if n <= COMPILED_SLOT_LIMIT:
+        # One pass over the means: one group per dataset, key and kind, one
+        # aggregate per measure and slot (an as-is key has a single row and
+        # fills the slot-less aggregates).  Every buffer is fixed-width, so
+        # this is a hash aggregation, and a cell is one concatenation.
+        cells = []
+        for k in range(1, width + 1):
+            for slot in range(n):
+                cells.append(F.max(F.when(F.col("slot") == slot, F.col(f"t{k}"))).alias(f"_c{k}_{slot}"))
+            cells.append(F.max(F.when(F.col("kind") == "as_is", F.col(f"t{k}"))).alias(f"_a{k}"))
+        grouped = trunc.groupBy("source", "n_labels", "key", "kind").agg(*cells)
+
+        def cell(k: int) -> Column:
+            texts = [F.coalesce(F.col(f"_c{k}_{slot}").cast("string"), F.lit("")) for slot in range(n)]
+            packed = F.concat_ws(settings.separator, *texts)
+            return labelled(k, F.when(F.col("kind") == "packed", packed).otherwise(F.col(f"_a{k}").cast("string")))
+
+        return grouped.select(
+            "source", "key", "kind", *[cell(k).alias(f"{settings.value_prefix}{k}") for k in range(1, width + 1)]
+        )
     as_is = trunc.filter(F.col("kind") == "as_is").select(
         "source",
         "key",
         "kind",
-        *[
-            F.when(F.lit(k) <= F.col("n_labels"), F.col(f"t{k}").cast("string")).alias(f"{settings.value_prefix}{k}")
-            for k in range(1, width + 1)
-        ],
+        *[labelled(k, F.col(f"t{k}").cast("string")).alias(f"{settings.value_prefix}{k}") for k in range(1, width + 1)],
     )
     entries = F.struct(F.col("slot"), F.struct(*[F.col(f"t{k}") for k in range(1, width + 1)]))
     grouped = (
@@ -156,7 +190,7 @@ def pack_categories(means: DataFrame, index: CategoryIndex, settings: Settings =
         text = F.transform(
             slots, lambda s: F.coalesce(F.try_element_at(F.col("_m"), s)[f"t{k}"].cast("string"), F.lit(""))
         )
-        return F.when(F.lit(k) <= F.col("n_labels"), F.array_join(text, settings.separator))
+        return labelled(k, F.array_join(text, settings.separator))
 
     packed = grouped.select(
         "source",

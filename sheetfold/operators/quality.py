@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 from sheetfold.config import DEFAULT, PRE_CHECK_REASONS, Settings
 from sheetfold.functions.cells import id_key, is_header_id, is_numeric_text
 from sheetfold.operators.mapping import dictionary_index
+from sheetfold.plans.joins import broadcast_if_small
+
+# Largest dictionary (ids) joined to the rows by broadcast; a dictionary row
+# is an id and a name of at most a few hundred bytes.
+DICTIONARY_BROADCAST_ROWS = 100_000
 
 
 def bad_cell_reason(cell: Column) -> Column:
@@ -32,7 +37,11 @@ def flag_rows(sheets: DataFrame, index: DataFrame, settings: Settings = DEFAULT)
     or when all its names are NULL).  One join serves the checks, the fold
     and the pass-through of unmapped rows.
     """
-    keys = index.select("id_key", "name", F.lit(True).alias("mapped"))
+    extra = [c for c in ("spelling",) if c in index.columns]
+    # A dictionary of checked size is broadcast so the rows keep their
+    # partitioning; a larger one is left to the planner (a shuffle join that
+    # adaptive execution may split where an id is hot).
+    keys = broadcast_if_small(index.select("id_key", "name", *extra, F.lit(True).alias("mapped")), DICTIONARY_BROADCAST_ROWS)
     key = settings.key_column
     rows = sheets.withColumn("id_key", id_key(F.col(key))).withColumn(
         "is_header", is_header_id(F.col(key), settings.header_ids)
@@ -101,29 +110,33 @@ def pre_check_stats(flagged: DataFrame, settings: Settings = DEFAULT) -> DataFra
     checked = F.col("mapped") & ~F.col("is_header")
     neg = checked & _any_cell(settings, lambda c: c.contains("-"))
     nonnum = checked & _any_cell(settings, lambda c: c.isNotNull() & ~is_numeric_text(c))
-    labels = F.array(*[F.col(c) for c in settings.value_columns])
-    header = F.struct(F.col(settings.key_column).alias("id"), labels.alias("labels"))
+    # Every buffer here is a count or a flag, so both steps are hash
+    # aggregations that combine map-side.
     per_key = flagged.groupBy("source", "id_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_header")).alias("h"),
-        F.first(F.when(F.col("is_header"), header), ignorenulls=True).alias("header"),
         F.max(neg).alias("neg"),
         F.max(nonnum).alias("nonnum"),
     )
-    return (
-        per_key.groupBy("source")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.coalesce(F.sum(F.when(F.col("id_key").isNull(), F.col("n"))), F.lit(0)).alias("n_null_keys"),
-            F.coalesce(F.sum(F.when(F.col("id_key").isNotNull(), F.col("n") - 1)), F.lit(0)).alias(
-                "n_duplicate_keys"
-            ),
-            F.sum("h").alias("n_headers"),
-            F.first("header", ignorenulls=True).alias("header"),
-            F.max("neg").alias("has_negative"),
-            F.max("nonnum").alias("has_not_numeric"),
-        )
-        .withColumn("header", F.when(F.col("n_headers") == 1, F.col("header")))
+    counts = per_key.groupBy("source").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("id_key").isNull(), F.col("n"))), F.lit(0)).alias("n_null_keys"),
+        F.coalesce(F.sum(F.when(F.col("id_key").isNotNull(), F.col("n") - 1)), F.lit(0)).alias("n_duplicate_keys"),
+        F.sum("h").alias("n_headers"),
+        F.max("neg").alias("has_negative"),
+        F.max("nonnum").alias("has_not_numeric"),
+    )
+    # The header row itself is taken from header rows only, a few per dataset.
+    labels = F.array(*[F.col(c) for c in settings.value_columns])
+    header = F.struct(F.col(settings.key_column).alias("id"), labels.alias("labels"))
+    headers = (
+        flagged.filter(F.col("is_header"))
+        .groupBy("source")
+        .agg(F.count(F.lit(1)).alias("_nh"), F.first(header).alias("header"))
+        .select("source", F.when(F.col("_nh") == 1, F.col("header")).alias("header"))
+    )
+    return counts.join(headers, "source", "left").select(
+        "source", "n_rows", "n_null_keys", "n_duplicate_keys", "n_headers", "header", "has_negative", "has_not_numeric"
     )
 
 

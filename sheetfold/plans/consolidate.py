@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sheetfold.config import ALL_REASONS, DEFAULT, Settings
 from sheetfold.operators.fold import attach_plans, fold_planned
 from sheetfold.operators.headers import header_problems, plan_table, rewrite_header
-from sheetfold.operators.mapping import dictionary_index, repair_dictionary
+from sheetfold.operators.mapping import dictionary_index, repair_dictionary, spelling_ranks
 from sheetfold.operators.pack import (
     CategoryIndex,
     as_is_vs_packed,
@@ -66,16 +66,19 @@ def stage(
     rows of datasets with exactly one labelled header are folded; only rows
     with a name are averaged.
     """
-    flagged = flag_rows(sheets, dictionary, settings)
+    spellings = spelling_ranks(dictionary)
+    if materialise:
+        spellings = spellings.cache()
+    flagged = flag_rows(sheets, dictionary.join(spellings.select("name", "spelling"), "name", "left"), settings)
     stats = pre_check_stats(flagged, settings)
     if materialise:
         stats = stats.cache()
     plans = plan_table(stats.select("source", "n_headers", "header"), settings)
     named = flagged.filter(~F.col("is_header") & F.col("name").isNotNull()).select(
-        "source", settings.key_column, *settings.value_columns, "name"
+        "source", settings.key_column, *settings.value_columns, "name", "spelling"
     )
     folded = fold_planned(attach_plans(named, plans, settings), settings, null_as_zero)
-    means = mean_by_key(folded, settings)
+    means = mean_by_key(folded, settings, spellings)
     if materialise:
         means = means.checkpoint(eager=True)
     return Staged(flagged=flagged, stats=stats, plans=plans, means=means, index=index)

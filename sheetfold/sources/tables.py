@@ -49,9 +49,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer input splits than cores.
+
+    A table stored as one or a few large row groups is read by one or a few
+    tasks, and all per-row work before the first shuffle (parsing, folding)
+    would run on those alone.  Such a scan is redistributed round-robin to
+    the default parallelism.  A scan with at least that many splits, which
+    is the case for any large table, is returned unchanged and costs no
+    shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def sheet_rows(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> DataFrame:
     cols = ["source", settings.key_column] + settings.value_columns
-    return read_table(spark, folder, "sheet_rows").select(*cols)
+    return spread(read_table(spark, folder, "sheet_rows").select(*cols))
 
 
 def hand_map(spark: SparkSession, folder: str) -> DataFrame:
