@@ -203,6 +203,12 @@ def route_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return plan.route_datasets(_sheets(spark, folder), tables.hand_map(spark, folder), tables.category_slots(spark, folder))
 
 
+def verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Datasets and rows per verdict reason, to see which check stops the most data."""
+    sheets = _sheets(spark, folder)
+    return plan.verdict_summary(route_datasets(spark, folder), sheets)
+
+
 def assemble_result(spark: SparkSession, folder: str) -> DataFrame:
     return plan.assemble_result(
         _sheets(spark, folder), tables.hand_map(spark, folder), tables.category_slots(spark, folder)
@@ -278,6 +284,10 @@ def arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.arrivals_by_day(tables.inbox_files(spark, folder))
 
 
+def stored_without_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    return inbox.stored_without_delivery(tables.stored_rows(spark, folder), tables.inbox_files(spark, folder))
+
+
 def files_since_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     return inbox.files_since_cutoff(tables.inbox_files(spark, folder), DEFAULT_CUTOFF)
 

@@ -86,3 +86,18 @@ def files_since_cutoff(inbox: DataFrame, cutoff: dt.datetime, settings: Settings
         )
         .filter(F.col("n_new") > 0)
     )
+
+
+def stored_without_delivery(stored: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Datasets of the stored result table that no inbox delivery names.
+
+    Such results outlive their source file (withdrawn or renamed) and will
+    never be refreshed by an incremental run.  Per dataset: its stored rows.
+    Names compare exactly, as file names do.
+    """
+    delivered = inbox.select("source").distinct()
+    return (
+        stored.groupBy("source")
+        .agg(F.count(F.lit(1)).alias("n_stored_rows"))
+        .join(delivered, "source", "left_anti")
+    )

@@ -257,3 +257,17 @@ def assemble_result(sheets: DataFrame, key_map: DataFrame, categories: DataFrame
 def result_row_counts(result: DataFrame) -> DataFrame:
     """Result rows per dataset and row kind."""
     return result.groupBy("source", "row_kind").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def verdict_summary(verdicts: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Per status and reason: datasets and sheet rows it covers.
+
+    Shows which check stops the most data.  Row counts are taken per dataset
+    first, so the join with the verdicts is one row per dataset on each side.
+    """
+    rows = sheets.groupBy("source").agg(F.count(F.lit(1)).alias("n_rows"))
+    return (
+        verdicts.join(rows, "source", "left")
+        .groupBy("status", "reason")
+        .agg(F.count(F.lit(1)).alias("n_datasets"), F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+    )
