@@ -31,13 +31,18 @@ def _measure(k: int, settings: Settings, null_as_zero: bool) -> Column:
     """Sum of the parsed cells of output k's input columns (``_num_*`` columns)."""
     mask = F.col(f"mask_{k}")
     total = None
+    single = None
     for j, c in enumerate(settings.value_columns, start=1):
         value = F.col(_parsed(c))
         if null_as_zero:
             value = F.when(F.col(f"family_{k}") & F.col(c).isNull(), F.lit(0).cast(CELL_DECIMAL)).otherwise(value)
         term = F.when((mask.bitwiseAND(F.lit(1 << (j - 1)))) != 0, value).otherwise(F.lit(0).cast(CELL_DECIMAL))
         total = term if total is None else total + term
-    return F.when(F.lit(k) <= F.col("n_labels"), total.try_cast(CELL_DECIMAL))
+        # An output fed by one column (a lone label, or a family with one
+        # column) is that column's value: no decimal additions are needed.
+        alone = mask == F.lit(1 << (j - 1))
+        single = F.when(alone, value) if single is None else single.when(alone, value)
+    return F.when(F.lit(k) <= F.col("n_labels"), single.otherwise(total.try_cast(CELL_DECIMAL)))
 
 
 def _null_family_cell(settings: Settings) -> Column:
