@@ -257,6 +257,12 @@ def merge_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return merge.merge_row_counts(tables.stored_rows(spark, folder), tables.batch_rows(spark, folder))
 
 
+def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What publishing this consolidation would change in the stored result table."""
+    result = consolidate(spark, folder)
+    return merge.publish_changes(tables.stored_rows(spark, folder), result)
+
+
 def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return merge.stored_key_check(tables.stored_rows(spark, folder))
 

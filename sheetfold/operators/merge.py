@@ -140,3 +140,57 @@ def late_batch_rows(batch: DataFrame) -> DataFrame:
     """Staged rows staged earlier than some row with a smaller pk."""
     prior = with_prior_max(batch.select("pk", "staged_at"), "pk", "staged_at")
     return prior.filter(F.col("staged_at") < F.col("prior_max")).select("pk", "staged_at", "prior_max")
+
+
+def _fingerprints(df: DataFrame, side: str, settings: Settings) -> DataFrame:
+    """Per key (non-NULL id): row count and an order-free fingerprint of its value rows.
+
+    Each row hashes its value cells together with their NULL flags (so a
+    NULL never looks like a shifted value); the hash is summed as two 32-bit
+    halves, which combine map-side and cannot overflow.  Two keys whose rows
+    are the same multiset get equal fingerprints.
+    """
+    values = [F.col(c) for c in settings.value_columns]
+    h = F.xxhash64(*values, *[v.isNull() for v in values])
+    low = h.bitwiseAND(F.lit(0xFFFFFFFF))
+    high = F.shiftrightunsigned(h, 32)
+    return (
+        _keyed(df, settings)
+        .filter(F.col("id_lower").isNotNull())
+        .groupBy("source", "id_lower")
+        .agg(
+            F.count(F.lit(1)).alias(f"n_{side}"),
+            F.sum(low).alias(f"lo_{side}"),
+            F.sum(high).alias(f"hi_{side}"),
+        )
+    )
+
+
+def publish_changes(stored: DataFrame, result: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """How publishing ``result`` would change ``stored``, per dataset of the result.
+
+    Publishing replaces every stored row of a dataset in the result.  Per
+    such dataset and key (id ignoring case): ``added`` when only the result
+    has it, ``dropped`` when only the stored table has it, ``changed`` when
+    both have it with different rows (compared as multisets by fingerprint),
+    else ``unchanged``.  Columns: source, n_added, n_dropped, n_changed,
+    n_unchanged.
+    """
+    cols = sheet_columns(settings)
+    sources = broadcast_if_small(result.select("source").distinct())
+    before = _fingerprints(stored.select(*cols).join(sources, "source", "left_semi"), "old", settings)
+    after = _fingerprints(result.select(*cols), "new", settings)
+    both = after.join(before, ["source", "id_lower"], "full")
+    same = (
+        (F.col("n_old") == F.col("n_new")) & (F.col("lo_old") == F.col("lo_new")) & (F.col("hi_old") == F.col("hi_new"))
+    )
+    kind = (
+        F.when(F.col("n_old").isNull(), F.lit("added"))
+        .when(F.col("n_new").isNull(), F.lit("dropped"))
+        .when(same, F.lit("unchanged"))
+        .otherwise(F.lit("changed"))
+    )
+    per_key = both.select("source", kind.alias("kind"))
+    return per_key.groupBy("source").agg(
+        *[F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in ("added", "dropped", "changed", "unchanged")]
+    )
