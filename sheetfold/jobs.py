@@ -153,6 +153,11 @@ def pack_categories(spark: SparkSession, folder: str) -> DataFrame:
     return pack.pack_categories(_means(spark, folder), _index(spark, folder))
 
 
+def slot_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category line, the share of packed keys with a name in its slot."""
+    return pack.slot_fill_rate(_means(spark, folder), _index(spark, folder), tables.category_slots(spark, folder))
+
+
 def category_warnings(spark: SparkSession, folder: str) -> DataFrame:
     pairs = mapping.rekey_data_rows(_sheets(spark, folder), tables.hand_map(spark, folder))
     return pack.category_warnings(pairs, _index(spark, folder))

@@ -248,3 +248,28 @@ def overflow_report(means: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     return means.select("source", "name", F.explode(out).alias("c")).select(
         "source", "name", F.col("c.measure").alias("measure"), F.col("c.value").alias("value")
     )
+
+
+def slot_fill_rate(means: DataFrame, index: CategoryIndex, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per line of the category list: how many packed keys have a name in its slot.
+
+    A packed key is a (dataset, key) pair with at least one packed name; its
+    slot s is filled when one of its names has the category of line s.  A
+    repeated category fills only its first line, so later copies show 0.
+    Columns: slot, category, n_filled, n_packed_keys, share_filled.
+    """
+    packed = split_names(means.select("source", "name"), index, settings).filter(F.col("kind") == "packed")
+    # Read twice (the count and the per-slot groups), so kept after the first.
+    pairs = packed.select("source", "key", "slot").distinct().cache()
+    # The number of packed keys is one scalar, counted once and used as a literal.
+    n_keys = pairs.select("source", "key").distinct().count()
+    filled = pairs.groupBy("slot").agg(F.count(F.lit(1)).alias("n_filled"))
+    lines = categories.select(F.col("slot").cast("int").alias("slot"), "category")
+    n_filled = F.coalesce(F.col("n_filled"), F.lit(0))
+    return lines.join(filled, "slot", "left").select(
+        "slot",
+        "category",
+        n_filled.alias("n_filled"),
+        F.lit(n_keys).cast("bigint").alias("n_packed_keys"),
+        (n_filled / F.lit(n_keys) if n_keys else F.lit(None).cast("double")).alias("share_filled"),
+    )

@@ -85,3 +85,27 @@ def test_publish_changes_kinds(spark):
     # K1 same rows (case ignored); K2 differs; K3 has its value in another column;
     # K4 stored twice but published once; K5 new. Dataset b is not published.
     assert rows == {("a", 1, 0, 3, 1)}
+
+
+def test_slot_fill_rate_matches_a_count_over_the_means(spark):
+    folder = str(data_root() / "sf0.001")
+    cats = sorted((r["slot"], r["category"]) for r in jobs.tables.category_slots(spark, folder).collect())
+    first: dict[str, int] = {}
+    for slot, cat in cats:
+        first.setdefault(cat, slot)
+    pairs = set()
+    for r in jobs.mean_by_key(spark, folder).select("source", "name").collect():
+        name = r["name"]
+        if "_" in name:
+            key, cat = name.rsplit("_", 1)
+            if cat in first:
+                pairs.add((r["source"], key, first[cat]))
+    n_keys = len({(s, k) for s, k, _ in pairs})
+    want = {slot: sum(1 for p in pairs if p[2] == slot) for slot, _ in cats}
+    got = {r["slot"]: r for r in jobs.slot_fill_rate(spark, folder).collect()}
+    assert set(got) == set(want)
+    for slot, n in want.items():
+        assert got[slot]["n_filled"] == n
+        assert got[slot]["n_packed_keys"] == n_keys
+        assert abs(got[slot]["share_filled"] - n / n_keys) < 1e-12
+    assert n_keys > 0
