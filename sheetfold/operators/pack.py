@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
 from sheetfold.functions.cells import id_key, with_rounded_means
-from sheetfold.plans.joins import broadcast_if_small
+from sheetfold.plans.joins import broadcast_if_small, keep
 
 # Category lists up to this size are applied as a literal map inside the
 # expressions; longer lists are joined (broadcast behind a size check).
@@ -260,7 +260,7 @@ def slot_fill_rate(means: DataFrame, index: CategoryIndex, categories: DataFrame
     """
     packed = split_names(means.select("source", "name"), index, settings).filter(F.col("kind") == "packed")
     # Read twice (the count and the per-slot groups), so kept after the first.
-    pairs = packed.select("source", "key", "slot").distinct().cache()
+    pairs = keep(packed.select("source", "key", "slot").distinct())
     # The number of packed keys is one scalar, counted once and used as a literal.
     n_keys = pairs.select("source", "key").distinct().count()
     filled = pairs.groupBy("slot").agg(F.count(F.lit(1)).alias("n_filled"))

@@ -33,7 +33,7 @@ from sheetfold.operators.pack import (
     read_categories,
 )
 from sheetfold.operators.quality import check_values, flag_rows, pre_check_stats
-from sheetfold.plans.joins import broadcast_if_small
+from sheetfold.plans.joins import broadcast_if_small, keep
 from sheetfold.sources.files import write_results
 
 
@@ -68,11 +68,11 @@ def stage(
     """
     spellings = spelling_ranks(dictionary)
     if materialise:
-        spellings = spellings.cache()
+        spellings = keep(spellings)
     flagged = flag_rows(sheets, dictionary.join(spellings.select("name", "spelling"), "name", "left"), settings)
     stats = pre_check_stats(flagged, settings)
     if materialise:
-        stats = stats.cache()
+        stats = keep(stats)
     plans = plan_table(stats.select("source", "n_headers", "header"), settings)
     named = flagged.filter(~F.col("is_header") & F.col("name").isNotNull()).select(
         "source", settings.key_column, *settings.value_columns, "name", "spelling"
@@ -202,7 +202,7 @@ def consolidate_prepared(
 ) -> Consolidation:
     """``consolidate`` with a dictionary already repaired and checked, and a loaded category list."""
     staged = stage(sheets, repaired, index, settings, settings.null_as_zero, materialise=True)
-    verdict = verdicts(staged, settings, settings.null_as_zero).cache()
+    verdict = keep(verdicts(staged, settings, settings.null_as_zero))
     accepted = broadcast_if_small(verdict.filter(F.col("status") == "accepted").select("source"))
     rows = assemble(staged, settings, keep_source_header=settings.keep_source_header)
     result = rows.join(accepted, "source", "left_semi")

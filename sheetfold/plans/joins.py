@@ -7,6 +7,9 @@ query execution may still convert or split for skew at run time.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +18,40 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Tables cached by the library inside each open ``released_caches`` block.
+_scopes: list[list[DataFrame]] = []
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """``df.cache()``, released when the enclosing ``released_caches`` block ends.
+
+    Outside such a block the cache lives as long as the session, which suits
+    a batch job; a long-running stream opens a block per micro-batch so that
+    caches do not pile up across batches.
+    """
+    cached = df.cache()
+    if _scopes:
+        _scopes[-1].append(cached)
+    return cached
+
+
+@contextmanager
+def released_caches() -> Iterator[None]:
+    """Unpersist, on leaving the block, every table ``keep`` cached inside it."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        for df in _scopes.pop():
+            df.unpersist()
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     Counting runs the (small) side once; it is cached so that the join reads
     the counted rows instead of computing them again.
     """
-    cached = df.cache()
+    cached = keep(df)
     n = cached.limit(max_rows + 1).count()
     return F.broadcast(cached) if n <= max_rows else cached

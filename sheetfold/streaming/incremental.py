@@ -26,7 +26,7 @@ from sheetfold.operators.mapping import dictionary_index, repair_dictionary
 from sheetfold.operators.pack import CategoryIndex, read_categories
 from sheetfold.operators.quality import check_values, flag_rows, pre_check_reason, pre_check_stats, verdict_columns
 from sheetfold.plans import consolidate as plan
-from sheetfold.plans.joins import broadcast_if_small
+from sheetfold.plans.joins import broadcast_if_small, released_caches
 from sheetfold.sources.files import write_results
 
 
@@ -152,6 +152,10 @@ def start_screening(
     spark = sheets.sparkSession
 
     def screen(batch: DataFrame, epoch: int) -> None:
+        with released_caches():
+            screen_batch(batch, epoch)
+
+    def screen_batch(batch: DataFrame, epoch: int) -> None:
         names = batch.filter(ends_with_any(F.col("source"), settings.accepted_suffixes)).select("source").distinct()
         earlier = _read_epochs(spark, verdict_dir, VERDICT_SCHEMA).filter(F.col("epoch") < epoch)
         earlier = earlier.select("source")
@@ -245,6 +249,10 @@ def start_consolidation(
     spark = sheets.sparkSession
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        with released_caches():
+            consolidate_batch(batch, epoch)
+
+    def consolidate_batch(batch: DataFrame, epoch: int) -> None:
         names = batch.filter(ends_with_any(F.col("source"), settings.accepted_suffixes)).select("source").distinct()
         names = broadcast_if_small(names)
         rows = sheets.join(names, "source", "left_semi")

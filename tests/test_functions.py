@@ -108,3 +108,15 @@ def test_packing_paths_agree(spark):
     pad = "_" * (len(wide_rows) - 3)
     trimmed = {tuple(v[: -len(pad)] if isinstance(v, str) and v.endswith(pad) and r[2] == "packed" else v for v in r) for r in b}
     assert trimmed == a
+
+
+def test_caches_are_released_with_their_block(spark):
+    from sheetfold.plans.joins import broadcast_if_small, keep, released_caches
+
+    df = spark.range(10)
+    with released_caches():
+        held = keep(df.selectExpr("id * 2 AS x"))
+        small = broadcast_if_small(df.selectExpr("id + 1 AS y"))
+        assert held.is_cached
+        assert small.count() == 10
+    assert not held.is_cached
