@@ -27,6 +27,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("sheetfold-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
@@ -37,6 +38,14 @@ def spark():
     yield session
 
 
+@pytest.fixture(autouse=True)
+def fresh_cache(request):
+    """Drop what a test cached, so that one long session does not fill the heap."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def folder_small() -> str:
     return str(data_root() / "sf0.001")
