@@ -51,13 +51,13 @@ def folder_small() -> str:
     return str(data_root() / "sf0.001")
 
 
-def reference_sql(name: str) -> str | None:
+def stored_sql(name: str) -> str | None:
     """The DuckDB statement stored beside a query's code, if there is one."""
     found = sorted(LIBRARY.rglob(f"{name}.sql"))
     return found[0].read_text() if found else None
 
 
-def reference_queries() -> list[str]:
+def queries_with_sql() -> list[str]:
     return sorted(p.stem for p in LIBRARY.rglob("*.sql"))
 
 
