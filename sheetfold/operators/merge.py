@@ -2,8 +2,8 @@
 
 A key is (source, id) with the id compared ignoring case.  The earliest
 staged row of a key is the one with the smallest ``pk``; it is found with a
-``min`` over a struct led by ``pk``, which combines map-side, so a key
-repeated in a large share of the batch does not land in one task.
+``min`` of ``pk`` per key, which combines map-side, so a key repeated in a
+large share of the batch does not land in one task.
 """
 
 from __future__ import annotations
@@ -41,16 +41,21 @@ def report_duplicate_keys(batch: DataFrame, settings: Settings = DEFAULT) -> Dat
 
 
 def keep_first(batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """The staged row with the smallest pk for each key; NULL ids dropped."""
-    cols = batch.columns
-    rest = [c for c in cols if c != "pk"]
+    """The staged row with the smallest pk for each key; NULL ids dropped.
+
+    ``pk`` is unique in a staged batch, so the first rows are found with a
+    hash aggregation of ``min(pk)`` per key (small buffers, combined
+    map-side) and a semi join back on ``pk``; no full row is sorted or
+    carried through the aggregation.
+    """
     firsts = (
         _keyed(batch, settings)
         .filter(F.col("id_lower").isNotNull())
         .groupBy("source", "id_lower")
-        .agg(F.min(F.struct("pk", *[F.col(c).alias(f"_{c}") for c in rest])).alias("first"))
+        .agg(F.min("pk").alias("pk"))
+        .select("pk")
     )
-    return firsts.select(F.col("first.pk").alias("pk"), *[F.col(f"first._{c}").alias(c) for c in rest]).select(*cols)
+    return batch.join(firsts, "pk", "left_semi").select(*batch.columns)
 
 
 def report_existing_keys(batch: DataFrame, stored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
