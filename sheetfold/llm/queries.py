@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import mixing, secrets, url_filter
+from sheetfold.llm import mixing, near_dedup, secrets, url_filter
 from sheetfold.sources.tables import read_table
 
 
@@ -37,3 +37,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     return taken.repartitionByRange(F.col("first_time").asc_nulls_last(), "doc_id").sortWithinPartitions(
         F.col("first_time").asc_nulls_last(), "doc_id"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles overlap by 80% or more, and the one to keep of each."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
