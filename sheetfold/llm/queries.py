@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import mixing, near_dedup, secrets, url_filter
+from sheetfold.llm import mixing, near_dedup, secrets, token_counts, url_filter
 from sheetfold.sources.tables import read_table
 
 
@@ -42,3 +44,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles overlap by 80% or more, and the one to keep of each."""
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document under the tokenizer in ``TOKENIZER_DIR``, and whether they exceed a context of 1024."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counts = token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
