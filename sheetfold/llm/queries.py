@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import mixing, near_dedup, secrets, token_counts, url_filter
+from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, url_filter
 from sheetfold.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         counts = token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which test items, also with some wrong characters."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
