@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, url_filter
+from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, toxicity, url_filter
 from sheetfold.sources.tables import read_table
 
 
@@ -56,3 +56,17 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which test items, also with some wrong characters."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels; the held-out third tests the scores."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, read_table(spark, folder, "labels"), ~held_out)
+    scored = model.score(docs) if model else docs.withColumn("toxicity", F.lit(0.0))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
