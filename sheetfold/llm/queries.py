@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, toxicity, url_filter
+from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, toxicity, url_filter, vector_dedup
 from sheetfold.sources.tables import read_table
 
 
@@ -70,3 +70,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with cosines of 0.95 or more, how many links each has, and the one to keep of each group."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
