@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, secrets, token_counts, toxicity, url_filter, vector_dedup
+from sheetfold.llm import decontamination, mixing, near_dedup, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
 from sheetfold.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with cosines of 0.95 or more, how many links each has, and the one to keep of each group."""
     return vector_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.95)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document's text is, learned from rules of thumb and not from labels."""
+    return quality.score_quality(read_table(spark, folder, "documents"))
