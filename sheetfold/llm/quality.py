@@ -130,13 +130,14 @@ def hashed(texts: pa.Array) -> np.ndarray:
     return values / np.maximum(np.linalg.norm(values, axis=1, keepdims=True), 1e-9)
 
 
-def fit_linear(rows: np.ndarray, good: np.ndarray, steps: int = 400) -> np.ndarray:
+def fit_linear(rows: np.ndarray, good: np.ndarray, steps: int = 200) -> np.ndarray:
     """Weights, and last the constant, of a logistic regression on probabilities instead of labels."""
     rows = np.concatenate([rows, np.ones((len(rows), 1), rows.dtype)], 1)
-    weights, speed = np.zeros(rows.shape[1]), np.zeros(rows.shape[1])
+    good = good.astype(rows.dtype)
+    weights, speed = np.zeros((2, rows.shape[1]), rows.dtype)
     for _ in range(steps):
         error = 1 / (1 + np.exp(-rows @ weights)) - good
-        speed = 0.9 * speed - (rows.T @ error / len(rows) + 1e-5 * weights) * 2.0
+        speed = 0.9 * speed - 2.0 * (error @ rows / len(rows) + 1e-5 * weights)
         weights += speed
     return weights
 

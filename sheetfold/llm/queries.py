@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
+from sheetfold.llm import decontamination, mixing, near_dedup, passages, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
 from sheetfold.sources.tables import read_table
 
 
@@ -80,3 +80,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good each document's text is, learned from rules of thumb and not from labels."""
     return quality.score_quality(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes or more that occur earlier, and a digest of the rest."""
+    kept = passages.remove_repeats(read_table(spark, folder, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
