@@ -157,3 +157,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     found = found.select("doc_id", "n_shingles", component.alias("component_id"))
     return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without near-duplicates: of each group the document with the smallest id stays, unchanged.
+
+    Of rows that repeat both id and text, one stays.  See ``near_duplicates``.
+    """
+    surplus = near_duplicates(docs, width, percent).filter("not kept").select("doc_id").distinct()
+    rest = docs.join(stored(surplus, "surplus-documents"), "doc_id", "left_anti")
+    return rest.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"]).select(*docs.columns)

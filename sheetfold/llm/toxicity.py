@@ -150,14 +150,23 @@ class ToxicityModel:
     trees: GBTClassificationModel
     calibration: IsotonicRegressionModel
 
+    def _scored(self, docs: DataFrame) -> DataFrame:
+        """Each row of ``docs`` as ``row``, so that its columns can have any names, and its ``score``."""
+        rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+        scored = self.calibration.transform(_margins(self.trees, with_features(rows, self.lexicon)))
+        return scored.withColumn("score", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``docs`` with ``toxicity``, the probability from 0 to 1 that the text is toxic.
 
         Null texts count as empty ones, which get a score too.  A column of that name is replaced.
         """
-        rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-        scored = self.calibration.transform(_margins(self.trees, with_features(rows, self.lexicon)))
-        return scored.select("row.*", "score").withColumn("toxicity", F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0))).drop("score")
+        others = [F.col("row")[c].alias(c) for c in docs.columns if c != "toxicity"]
+        return self._scored(docs).select(*others, F.col("score").alias("toxicity"))
+
+    def accept(self, docs: DataFrame, limit: float = 0.7) -> DataFrame:
+        """The rows of ``docs`` whose text has a toxicity below ``limit``, unchanged."""
+        return self._scored(docs).filter(F.col("score") < limit).select("row.*")
 
 
 def with_features(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
