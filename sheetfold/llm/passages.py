@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from sheetfold.llm.storage import id_and_text, stored
 from sheetfold.llm.words import mixed, portions, prefix_hashes, span_hashes, text_bytes
 
-#: Bytes of the strings from which anchors are chosen.
-GRAM = 24
+#: Bytes of an anchor: long enough that texts seldom share one by chance.
+GRAM = 55
+#: Bytes of the marks whose hashes decide where the anchors are.
+MARK = 9
 # Byte values for a second, independent hash of the same strings.
 _SECOND_VALUES = mixed(np.arange(1001, 1257, dtype=np.uint64))
 
@@ -25,22 +27,24 @@ SUFFIXES = "suffix long, check long, doc_id long, place int"
 def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where a text's anchors are, their hashes, and which anchor each string of ``length`` bytes has.
 
-    A string's anchor is, of all ``GRAM`` bytes inside it, those with the smallest hash, the last ones if they repeat.
-    So two equal strings have equal anchors at the same distance from their starts.
+    A string's anchor is ``GRAM`` bytes inside it, at a distance from its start that only its own bytes decide:
+    the distance of the mark with the smallest hash, modulo the number of places an anchor
+    can have.  So equal strings have equal anchors, and successive strings mostly the same one.
     """
     prefixes = prefix_hashes(data)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = span_hashes(prefixes, at, at + GRAM)
-    span = length - GRAM + 1
-    # Position in the low bits, inverted, so that of equal hashes the last one is the smallest.
-    ranked = (grams & ~np.uint64((1 << 32) - 1)) | (np.uint64((1 << 32) - 1) - at.astype(np.uint64))
-    least, width = ranked, 1
+    at = np.arange(len(data) - MARK + 1)
+    low = np.uint64((1 << 32) - 1)
+    # The place in the low bits, inverted, so that of equal hashes the last one is the smallest.
+    ranked = (span_hashes(prefixes, at, at + MARK) & ~low) | (low - at.astype(np.uint64))
+    least, width, span = ranked, 1, length - MARK + 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    least = np.minimum(least[: len(data) - length + 1], least[span - width :])
-    chosen = ((1 << 32) - 1) - (least & np.uint64((1 << 32) - 1)).astype(np.int64)
+    starts = np.arange(len(data) - length + 1)
+    least = np.minimum(least[: len(starts)], least[span - width :])
+    marks = (low - (least & low)).astype(np.int64)
+    chosen = starts + (marks - starts) % (length - GRAM + 1)
     places = np.unique(chosen)
-    return places, grams[places], chosen
+    return places, span_hashes(prefixes, places, places + GRAM), chosen
 
 
 def _bounds(places: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
