@@ -75,11 +75,11 @@ def _distance(a: str, b: str) -> Column:
     return reduce(Column.__add__, differ)
 
 
-def _pair_up(rows: DataFrame, key: str) -> DataFrame:
-    """All pairs of ``node`` with the same ``key`` that no links found so far connect (``label`` differs)."""
-    a = rows.select(key, F.col("node").alias("a"), F.col("label").alias("label_a"))
-    b = rows.select(key, F.col("node").alias("b"), F.col("label").alias("label_b"))
-    return a.join(b, key).filter("a < b and label_a <> label_b").select("a", "b")
+def _pair_up(rows: DataFrame, key: str, fits: str = "true") -> DataFrame:
+    """Pairs of ``node`` with the same ``key`` that ``fits`` and no links found so far connect (``label`` differs)."""
+    a, b = rows.alias("a"), rows.alias("b")
+    condition = F.expr(f"a.{key} = b.{key} and a.node < b.node and a.label <> b.label and {fits}")
+    return a.join(b, condition).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def _rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -87,7 +87,8 @@ def _rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     Two sets that share ``percent`` of their union share a shingle among the first
     n - ceil(n * percent / 100) + 1 of each, in any order that is the same for both.  With the
-    rarest first, passages that many documents share do not bring those together.
+    rarest first, passages that many documents share do not bring those together.  The first shared shingle
+    also bounds what follows: from there on, both sets must hold as many shingles as a link needs.
     """
     rows = nodes.join(sets, nodes["node"] == sets["doc_id"]).select("node", "label", F.explode("shingles").alias("shingle"))
     counts = stored(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("frequency")).filter("frequency > 1"), "shingle-counts")
@@ -95,7 +96,9 @@ def _rare_pairs(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ranked = rows.join(counts, "shingle", "left").withColumn("place", F.row_number().over(rarest))
     size = F.count(F.lit(1)).over(Window.partitionBy("node"))
     first = ranked.withColumn("size", size).filter(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1)
-    return _pair_up(first.filter("frequency > 1"), "shingle")
+    needed = f"(a.size + b.size) * {percent} / {100 + percent}"
+    enough = f"least(a.size - a.place, b.size - b.place) + 1.000001 >= {needed}"
+    return _pair_up(first.filter("frequency > 1"), "shingle", enough)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
