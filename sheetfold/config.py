@@ -37,7 +37,6 @@ class Settings:
     min_value: int = -32768
     max_value: int = 32767
     # Largest category list accepted; each packed cell holds one slot per category.
-    max_categories: int = 100_000
     extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property

@@ -7,7 +7,6 @@ from sheetfold.functions.cells import (
     id_key,
     is_header_id,
     is_numeric_text,
-    round_mean_half_even,
     with_rounded_means,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "id_key",
     "is_header_id",
     "is_numeric_text",
-    "round_mean_half_even",
     "with_rounded_means",
 ]

@@ -18,6 +18,10 @@ NUMERIC_PATTERN = r"^\s*\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE]\+?[0-9]+)?\s*$"
 
 # Exact type of a cell value and of a folded measure.
 CELL_DECIMAL = "decimal(28,9)"
+# A number beyond that type counts as the largest value it holds.  That is far out of the range
+# of the result's integers, so every sum and mean with it is found too large and none is lost.
+LARGEST_CELL = "9999999999999999999.999999999"
+LARGEST_MEAN = (1 << 63) - 1
 # Wider type for sums of cells, large enough for any fold of six cells.
 SUM_DECIMAL = "decimal(30,9)"
 # Means below this, more than this margin away from a tie, are rounded in double precision.
@@ -31,8 +35,14 @@ def is_numeric_text(cell: Column) -> Column:
 
 
 def cell_number(cell: Column) -> Column:
-    """The exact value of a numeric cell, else NULL (text, NULL, too large)."""
-    return F.when(is_numeric_text(cell), cell.try_cast(CELL_DECIMAL))
+    """The exact value of a numeric cell, at most ``LARGEST_CELL``; NULL for other text and NULL."""
+    return F.when(is_numeric_text(cell), fitting(cell))
+
+
+def fitting(value: Column) -> Column:
+    """``value`` (never negative) as a cell's exact type; ``LARGEST_CELL`` if it does not fit, NULL for NULL."""
+    largest = F.when(value.isNotNull(), F.lit(LARGEST_CELL).cast(CELL_DECIMAL))
+    return F.coalesce(value.try_cast(CELL_DECIMAL), largest)
 
 
 def id_key(col: Column) -> Column:
@@ -53,41 +63,17 @@ def ends_with_any(col: Column, suffixes: Iterable[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def round_mean_half_even(total: Column, count: Column) -> Column:
-    """Round ``total / count`` to an integer, ties to even, with exact arithmetic.
-
-    A decimal division in Spark keeps a limited number of fraction digits, so
-    a mean just below .5 could round as a tie once the group is large.  Here
-    the quotient and the remainder are taken as exact integers instead:
-    ``total = q * count + r`` with ``0 <= r < count``, and the result is
-    ``q`` or ``q + 1`` by comparing ``2r`` with ``count``.  Totals are never
-    negative because a number cannot carry a minus sign.  NULL when the
-    total is NULL (every value of the group was NULL) or does not fit.
-    """
-    s = total.try_cast(SUM_DECIMAL)
-    n = count.cast("decimal(20,0)")
-    fits = s.cast("double") < F.lit(9e18) * n.cast("double")
-    q = F.when(fits & (n > 0), F.call_function("div", s, n))
-    r = s - (q.cast("decimal(20,0)") * n).cast("decimal(21,0)")
-    twice = r + r
-    return (
-        F.when(q.isNull(), F.lit(None).cast("bigint"))
-        .when(twice > n, q + 1)
-        .when(twice < n, q)
-        .otherwise(q + (q % 2))
-        .cast("bigint")
-    )
-
-
 def with_rounded_means(df: DataFrame, pairs: list[tuple[str, str, str]]) -> DataFrame:
-    """Add, for each ``(total, count, out)``, ``out`` = ``round_mean_half_even(total, count)``.
+    """Add, for each ``(total, count, out)``, ``out`` = ``total / count`` as an integer, ties to even.
 
     Most means are far from a tie, and for them the quotient in double
     precision rounds to the right integer: below ``FAST_LIMIT`` its error is
     under 1e-6 of a unit, so a fraction more than ``FAST_MARGIN`` away from
-    one half decides the rounding on its own.  The exact integer arithmetic
-    of ``round_mean_half_even`` runs only for the rest, each intermediate in
-    a projection of its own so that it is computed once.
+    one half decides the rounding on its own.  The rest takes exact integers:
+    ``total = q * count + r`` with ``0 <= r < count``, and the result is ``q`` or
+    ``q + 1`` by comparing ``2r`` with ``count``; each intermediate has a projection
+    of its own so that it is computed once.  Totals are never negative.  A mean
+    beyond the integer type gives ``LARGEST_MEAN``; a group without values gives NULL.
     """
     tmp = [f"_rm{i}" for i in range(len(pairs))]
     step = df.select(
@@ -124,6 +110,7 @@ def with_rounded_means(df: DataFrame, pairs: list[tuple[str, str, str]]) -> Data
             .otherwise(q + (q % 2))
             .cast("bigint")
         )
-        outs.append(F.coalesce(f, exact).alias(out))
+        too_large = F.when(n > 0, F.lit(LARGEST_MEAN))
+        outs.append(F.coalesce(f, exact, too_large).alias(out))
     drop = [f"{x}_{p}" for x in tmp for p in "sndfqr"]
     return step.select("*", *outs).drop(*drop)

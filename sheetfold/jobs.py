@@ -326,7 +326,11 @@ def _stream_paths(spark: SparkSession, name: str) -> StreamPaths:
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    return incremental.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
+    """A stream of one table, be it a single file or a folder of parts.
+
+    A file stream takes a folder or a pattern, not a single file; the pattern matches this table's path alone.
+    """
+    return incremental.read_stream(spark, tables.table_path(folder, name)[:-1] + "[t]", schema)
 
 
 def stream_row_counts(spark: SparkSession, folder: str) -> DataFrame:

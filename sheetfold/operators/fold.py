@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
-from sheetfold.functions.cells import CELL_DECIMAL, cell_number
+from sheetfold.functions.cells import CELL_DECIMAL, cell_number, fitting
 from sheetfold.plans.joins import broadcast_if_small
 
 
@@ -42,7 +42,7 @@ def _measure(k: int, settings: Settings, null_as_zero: bool) -> Column:
         # column) is that column's value: no decimal additions are needed.
         alone = mask == F.lit(1 << (j - 1))
         single = F.when(alone, value) if single is None else single.when(alone, value)
-    return F.when(F.lit(k) <= F.col("n_labels"), single.otherwise(total.try_cast(CELL_DECIMAL)))
+    return F.when(F.lit(k) <= F.col("n_labels"), single.otherwise(fitting(total)))
 
 
 def _null_family_cell(settings: Settings) -> Column:

@@ -75,7 +75,8 @@ def arrivals_by_day(inbox: DataFrame, settings: Settings = DEFAULT) -> DataFrame
 
 def files_since_cutoff(inbox: DataFrame, cutoff: dt.datetime, settings: Settings = DEFAULT) -> DataFrame:
     """Accepted names with a delivery at or after ``cutoff``: one incremental run."""
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    # As text: a timestamp literal would be shifted by the session's time zone.
+    at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
     return (
         accepted_files(inbox, settings)
         .groupBy("source")

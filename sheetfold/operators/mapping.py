@@ -128,6 +128,7 @@ def dictionary_conflicts(key_map: DataFrame) -> DataFrame:
 def unused_dictionary_entries(key_map: DataFrame, sheets: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Dictionary rows whose id no sheet row has (ignoring case), verbatim."""
     used = sheets.select(id_key(F.col(settings.key_column)).alias("used_key")).filter(F.col("used_key").isNotNull())
+    used = used.distinct()
     return key_map.join(used, id_key(key_map["id"]) == used["used_key"], "left_anti")
 
 

@@ -18,13 +18,6 @@ from sheetfold.config import DEFAULT, Settings
 from sheetfold.functions.cells import id_key, with_rounded_means
 from sheetfold.plans.joins import broadcast_if_small, keep
 
-# Category lists up to this size are applied as a literal map inside the
-# expressions; longer lists are joined (broadcast behind a size check).
-LITERAL_CATEGORY_LIMIT = 2_000
-# Category lists up to this size are packed with one aggregate per measure and
-# slot; longer lists collect each key's entries and lay them out per row.
-COMPILED_SLOT_LIMIT = 64
-
 
 class CategoryError(ValueError):
     """The category list cannot be used."""
@@ -34,7 +27,6 @@ class CategoryError(ValueError):
 class CategoryIndex:
     """Slot of each distinct category text (its first line) and the list length."""
 
-    slots: dict | None
     n_slots: int
     table: DataFrame
 
@@ -44,17 +36,12 @@ class CategoryIndex:
 
 
 def read_categories(categories: DataFrame, settings: Settings = DEFAULT) -> CategoryIndex:
-    """Load the category list; an empty or oversized list stops the run."""
+    """Load the category list; an empty list stops the run."""
     n = categories.count()
     if n == 0:
         raise CategoryError("the category list is empty")
-    if n > settings.max_categories:
-        raise CategoryError(f"the category list has {n} lines, more than {settings.max_categories}")
     firsts = categories.groupBy("category").agg(F.min("slot").cast("int").alias("slot"))
-    slots = None
-    if n <= LITERAL_CATEGORY_LIMIT:
-        slots = {r["category"]: r["slot"] for r in firsts.collect()}
-    return CategoryIndex(slots=slots, n_slots=n, table=firsts)
+    return CategoryIndex(n_slots=n, table=firsts)
 
 
 def split_names(df: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT, name_col: str = "name") -> DataFrame:
@@ -67,15 +54,8 @@ def split_names(df: DataFrame, index: CategoryIndex, settings: Settings = DEFAUL
     name = F.col(name_col)
     has_sep = name.contains(sep)
     suffix = F.substring_index(name, sep, -1)
-    if index.slots is not None:
-        pairs = []
-        for cat, slot in sorted(index.slots.items(), key=lambda kv: kv[1]):
-            pairs += [F.lit(cat), F.lit(slot)]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-        with_slot = df.withColumn("_slot", F.when(has_sep, F.try_element_at(lookup, suffix)))
-    else:
-        cats = broadcast_if_small(index.table.select(F.col("category").alias("_cat"), F.col("slot").alias("_slot")))
-        with_slot = df.join(cats, has_sep & (suffix == F.col("_cat")), "left").drop("_cat")
+    cats = broadcast_if_small(index.table.select(F.col("category").alias("_cat"), F.col("slot").alias("_slot")))
+    with_slot = df.withColumn("_suffix", F.when(has_sep, suffix)).join(cats, F.col("_suffix") == F.col("_cat"), "left")
     packed = F.col("_slot").isNotNull()
     key = F.when(packed, F.left(name, F.length(name) - F.length(suffix) - F.lit(len(sep)))).otherwise(name)
     warning = F.when(packed, F.lit(None).cast("string")).when(~has_sep, F.lit("no_underscore")).otherwise(
@@ -142,63 +122,27 @@ def pack_categories(means: DataFrame, index: CategoryIndex, settings: Settings =
     Packed: valeur k joins N slot texts with the separator, '' for an empty
     slot, so every packed cell has N-1 separators.  As-is: valeur k is the
     mean as text.  Beyond the dataset's number of output labels, NULL.
+
+    A key's filled slots are collected once, in slot order, and each text is
+    written with the separators between it and the slot before; the work
+    follows the filled slots, however long the list is.
     """
-    width, n = settings.width, index.n_slots
+    width, n, sep = settings.width, index.n_slots, settings.separator
     split = split_names(means, index, settings)
-    trunc = split.select(
-        "source", "n_labels", "key", "slot", "kind", *[_truncated(k, settings).alias(f"t{k}") for k in range(1, width + 1)]
-    )
+    entry = F.struct("slot", *[_truncated(k, settings).cast("string").alias(f"t{k}") for k in range(1, width + 1)])
+    grouped = split.groupBy("source", "n_labels", "key", "kind").agg(F.sort_array(F.collect_list(entry)).alias("_e"))
 
-    def labelled(k: int, value: Column) -> Column:
-        return F.when(F.lit(k) <= F.col("n_labels"), value)
-
-    if n <= COMPILED_SLOT_LIMIT:
-        # One pass over the means: one group per dataset, key and kind, one
-        # aggregate per measure and slot (an as-is key has a single row and
-        # fills the slot-less aggregates).  Every buffer is fixed-width, so
-        # this is a hash aggregation, and a cell is one concatenation.
-        cells = []
-        for k in range(1, width + 1):
-            for slot in range(n):
-                cells.append(F.max(F.when(F.col("slot") == slot, F.col(f"t{k}"))).alias(f"_c{k}_{slot}"))
-            cells.append(F.max(F.when(F.col("kind") == "as_is", F.col(f"t{k}"))).alias(f"_a{k}"))
-        grouped = trunc.groupBy("source", "n_labels", "key", "kind").agg(*cells)
-
-        def cell(k: int) -> Column:
-            texts = [F.coalesce(F.col(f"_c{k}_{slot}").cast("string"), F.lit("")) for slot in range(n)]
-            packed = F.concat_ws(settings.separator, *texts)
-            return labelled(k, F.when(F.col("kind") == "packed", packed).otherwise(F.col(f"_a{k}").cast("string")))
-
-        return grouped.select(
-            "source", "key", "kind", *[cell(k).alias(f"{settings.value_prefix}{k}") for k in range(1, width + 1)]
-        )
-    as_is = trunc.filter(F.col("kind") == "as_is").select(
-        "source",
-        "key",
-        "kind",
-        *[labelled(k, F.col(f"t{k}").cast("string")).alias(f"{settings.value_prefix}{k}") for k in range(1, width + 1)],
-    )
-    entries = F.struct(F.col("slot"), F.struct(*[F.col(f"t{k}") for k in range(1, width + 1)]))
-    grouped = (
-        trunc.filter(F.col("kind") == "packed")
-        .groupBy("source", "n_labels", "key")
-        .agg(F.map_from_entries(F.collect_list(entries)).alias("_m"))
-    )
-    slots = F.sequence(F.lit(0), F.lit(n - 1))
-
-    def packed_cell(k: int) -> Column:
-        text = F.transform(
-            slots, lambda s: F.coalesce(F.try_element_at(F.col("_m"), s)[f"t{k}"].cast("string"), F.lit(""))
-        )
-        return labelled(k, F.array_join(text, settings.separator))
-
-    packed = grouped.select(
-        "source",
-        "key",
-        F.lit("packed").alias("kind"),
-        *[packed_cell(k).alias(f"{settings.value_prefix}{k}") for k in range(1, width + 1)],
-    )
-    return as_is.unionByName(packed)
+    def cell(k: int) -> Column:
+        def text(e: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(F.col("_e"), i - 1)["slot"]).otherwise(0)
+            return F.concat(F.repeat(F.lit(sep), e["slot"] - before), F.coalesce(e[f"t{k}"], F.lit("")))
+
+        after = F.repeat(F.lit(sep), F.lit(n - 1) - F.element_at("_e", -1)["slot"])
+        packed = F.concat(F.array_join(F.transform("_e", text), ""), after)
+        value = F.when(F.col("kind") == "packed", packed).otherwise(F.get("_e", F.lit(0))[f"t{k}"])
+        return F.when(F.lit(k) <= F.col("n_labels"), value).alias(f"{settings.value_prefix}{k}")
+
+    return grouped.select("source", "key", "kind", *[cell(k) for k in range(1, width + 1)])
 
 
 def category_warnings(pairs: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT) -> DataFrame:

@@ -195,11 +195,14 @@ def source_profile(sheets: DataFrame, settings: Settings = DEFAULT) -> DataFrame
     )
 
 
-def approx_distinct_ids(sheets: DataFrame, settings: Settings = DEFAULT, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct ids per dataset, ignoring case."""
-    return sheets.groupBy("source").agg(
-        F.approx_count_distinct(id_key(F.col(settings.key_column)), rsd=rsd).cast("double").alias("approx_ids")
-    )
+def approx_distinct_ids(sheets: DataFrame, settings: Settings = DEFAULT, precision: int = 14) -> DataFrame:
+    """Estimate of distinct ids per dataset, ignoring case, by a sketch of 2 ** ``precision`` registers.
+
+    The sketch lists few ids exactly, so small datasets are counted as well as large ones.
+    """
+    sketch = F.hll_sketch_agg(id_key(F.col(settings.key_column)), precision)
+    estimate = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+    return sheets.groupBy("source").agg(estimate.cast("double").alias("approx_ids"))
 
 
 def mapping_coverage(flagged: DataFrame) -> DataFrame:

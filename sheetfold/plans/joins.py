@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 200_000
 
 
+# Bytes that such a table may have; long names count as they are.
+MAX_BROADCAST_BYTES = 50_000_000
+
+
 # Tables cached by the library inside each open ``released_caches`` block.
 _scopes: list[list[DataFrame]] = []
 
@@ -47,11 +51,13 @@ def released_caches() -> Iterator[None]:
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+    """``broadcast(df)`` when it has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` bytes, else ``df``.
 
-    Counting runs the (small) side once; it is cached so that the join reads
-    the counted rows instead of computing them again.
+    Measuring runs the (small) side once; it is cached so that the join reads
+    the measured rows instead of computing them again.
     """
     cached = keep(df)
-    n = cached.limit(max_rows + 1).count()
-    return F.broadcast(cached) if n <= max_rows else cached
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    width = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(8 * len(df.columns)))
+    rows, size = cached.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
+    return F.broadcast(cached) if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES else cached

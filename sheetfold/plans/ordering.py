@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 def _ranges(df: DataFrame, order: list[str], n_ranges: int | None) -> DataFrame:
     spark = df.sparkSession
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # The boundaries come from a sample, a new one each time the plan runs.  Written to the
+    # shared checkpoint folder once, rows and totals agree on them.
+    return ranged.checkpoint(eager=True)
 
 
 def with_row_number(df: DataFrame, order: list[str], name: str = "seq", n_ranges: int | None = None) -> DataFrame:

@@ -107,6 +107,9 @@ def test_keep_source_header(spark):
         ({"rows": replace_row("h1", v6="abc")}, "not_numeric"),
         ({"rows": replace_row("h1", v1=None)}, "null_family_value"),
         ({"rows": replace_row("h5", v3="32767.5")}, "overflow"),
+        ({"rows": replace_row("h5", v3="1e20")}, "overflow"),
+        ({"rows": replace_row("h1", v1="1e400")}, "overflow"),
+        ({"rows": replace_row("h1", v1="9e18", v2="9e18")}, "overflow"),
         ({"header": ("Flop_hand", "RAISE 50", "FOLD", "CALL", "FOLD", None, None)}, "duplicate_label"),
         ({"key_map": KEY_MAP[:5] + [("h5", "AA")] + KEY_MAP[6:]}, "key_collision"),
     ],

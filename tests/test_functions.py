@@ -8,8 +8,8 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sheetfold.functions.cells import cell_number, round_mean_half_even, with_rounded_means
-from sheetfold.operators.pack import COMPILED_SLOT_LIMIT, CategoryIndex, pack_categories
+from sheetfold.functions.cells import LARGEST_CELL, LARGEST_MEAN, cell_number, with_rounded_means
+from sheetfold.operators.pack import CategoryIndex, pack_categories
 
 D = decimal.Decimal
 
@@ -53,14 +53,12 @@ def test_rounding_matches_exact_arithmetic(spark):
         rows.append((total.quantize(D("0.000000001")), n))
     df = sums_frame(spark, rows)
     staged = with_rounded_means(df, [("total", "n", "r")]).select("total", "n", "r")
-    nested = df.select("total", "n", round_mean_half_even(F.col("total"), F.col("n")).alias("r"))
     want = {(t, n): exact_half_even(t, n) for t, n in rows}
-    for frame in (staged, nested):
-        for row in frame.collect():
-            expected = want[(row["total"], row["n"])]
-            if expected is not None and abs(expected) >= 2**63:
-                expected = None
-            assert row["r"] == expected, (row, expected)
+    for row in staged.collect():
+        expected = want[(row["total"], row["n"])]
+        if expected is not None and expected >= 2**63:
+            expected = LARGEST_MEAN
+        assert row["r"] == expected, (row, expected)
 
 
 def test_numeric_cells(spark):
@@ -74,12 +72,14 @@ def test_numeric_cells(spark):
     assert got[".5"] == D("0.5")
     assert got["1e3"] == D("1000")
     assert got["+4"] == D("4")
+    large = df.limit(1).select(cell_number(F.lit("1e20")).alias("v")).first()["v"]
+    assert large == D(LARGEST_CELL)
     for bad in ["-3", "-0", "1e-3", "abc", "NaN", "1d", "12,5", "$4", "", None]:
         assert got[bad] is None, bad
 
 
-def test_packing_paths_agree(spark):
-    """The per-slot aggregation and the collected-entries layout give the same rows."""
+def test_packing_at_any_list_length(spark):
+    """A list of three categories and one of 3,000 place the same texts."""
     means = spark.createDataFrame(
         [
             ("s", 3, "K1_A", 1, 5, None, 7, None, None, None),
@@ -92,12 +92,11 @@ def test_packing_paths_agree(spark):
         "source string, n_labels int, name string, n_rows long, r1 long, r2 long, r3 long, r4 long, r5 long, r6 long",
     )
     cats = spark.createDataFrame([(0, "A"), (1, "B"), (2, "C")], "slot int, category string")
-    slots = {"A": 0, "B": 1, "C": 2}
-    small = CategoryIndex(slots=slots, n_slots=3, table=cats)
-    # The same list padded past the compiled limit with categories no name uses.
-    wide_rows = [(0, "A"), (1, "B"), (2, "C")] + [(i, f"X{i}") for i in range(3, COMPILED_SLOT_LIMIT + 2)]
+    small = CategoryIndex(n_slots=3, table=cats)
+    # The same list with further categories that no name uses.
+    wide_rows = [(0, "A"), (1, "B"), (2, "C")] + [(i, f"X{i}") for i in range(3, 3_000)]
     wide_cats = spark.createDataFrame(wide_rows, "slot int, category string")
-    wide = CategoryIndex(slots={c: s for s, c in wide_rows}, n_slots=len(wide_rows), table=wide_cats)
+    wide = CategoryIndex(n_slots=len(wide_rows), table=wide_cats)
     a = {tuple(r) for r in pack_categories(means, small).collect()}
     # K1_A is (5, NULL, 7): after its first empty measure the row is blank.
     assert ("s", "K1", "packed", "5__6", "__8", "__9", None, None, None) in a
