@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
-from sheetfold.operators import fold, headers, inbox, mapping, merge, pack, quality
+from sheetfold.operators import fold, headers, inbox, mapping, merge, pack, quality, unpack
 from sheetfold.plans import consolidate as plan
 from sheetfold.sources import files, tables
 from sheetfold.streaming import incremental
@@ -268,6 +268,13 @@ def publish_changes(spark: SparkSession, folder: str) -> DataFrame:
     return merge.publish_changes(tables.stored_rows(spark, folder), result)
 
 
+def unpack_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored packed values, one per row; cells that do not fit the category list are written as a report."""
+    stored, categories = tables.stored_rows(spark, folder), tables.category_slots(spark, folder)
+    unpack.unfit_cells(stored, categories).write.parquet(files.new_work_dir(spark, "unfit_cells"))
+    return unpack.unpack_results(stored, categories)
+
+
 def stored_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return merge.stored_key_check(tables.stored_rows(spark, folder))
 

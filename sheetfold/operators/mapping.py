@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
 from sheetfold.functions.cells import id_key, is_header_id
+from sheetfold.plans.joins import broadcast_if_small
 
 
 class DictionaryError(ValueError):
@@ -139,3 +140,34 @@ def dictionary_fanin(key_map: DataFrame) -> DataFrame:
         .groupBy("name")
         .agg(F.count_distinct(id_key(F.col("id"))).alias("n_ids"), F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def dictionary_change_impact(sheets: DataFrame, old: DataFrame, new: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Per dataset and name (ignoring case), the data rows it gains, loses and keeps when ``new`` replaces ``old``.
+
+    Only names that some row of the dataset gains or loses are listed.  The
+    two dictionaries are compared first, so that the sheets are joined only
+    with the ids of names that change; after a small edit these are few and
+    are broadcast.
+    """
+    was, now = (
+        repair_dictionary(key_map, settings, strict=False).select("id_key", id_key(F.col("name")).alias(column))
+        for key_map, column in ((old, "was"), (new, "now"))
+    )
+    both = was.join(now, "id_key", "full")
+    same = F.col("was").eqNullSafe(F.col("now"))
+    gained = F.struct(F.col("now").alias("name_lower"), (~same).cast("int").alias("gained"), F.lit(0).alias("lost"))
+    lost = F.struct(F.col("was").alias("name_lower"), F.lit(0).alias("gained"), F.lit(1).alias("lost"))
+    moves = both.select("id_key", F.inline(F.when(same, F.array(gained)).otherwise(F.array(gained, lost))))
+    moves = moves.filter(F.col("name_lower").isNotNull())
+    changed = moves.filter("gained + lost > 0").select("name_lower").distinct()
+    moves = broadcast_if_small(moves.join(changed, "name_lower", "left_semi"))
+
+    key = F.col(settings.key_column)
+    rows = sheets.filter(~is_header_id(key, settings.header_ids)).select("source", id_key(key).alias("id_key"))
+    counts = rows.join(moves, "id_key").groupBy("source", "name_lower").agg(
+        F.sum("gained").alias("n_gained"),
+        F.sum("lost").alias("n_lost"),
+        F.sum(1 - F.col("gained") - F.col("lost")).alias("n_kept"),
+    )
+    return counts.filter("n_gained + n_lost > 0")
