@@ -9,6 +9,7 @@ job's result as a DataFrame.  The work itself lives in ``operators``,
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -231,6 +232,21 @@ def consolidate(spark: SparkSession, folder: str) -> DataFrame:
     return run.result
 
 
+def publish_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored result table after a run: accepted datasets are replaced, all others stay as they were.
+
+    The stored rows are copied to a fresh shared folder first, which also
+    receives the verdicts and the rows of rejected datasets.
+    """
+    settings = dataclasses.replace(DEFAULT, keep_source_header=True)
+    sheets = files.accepted_datasets(_sheets(spark, folder))
+    run = plan.consolidate(sheets, tables.hand_map(spark, folder), tables.category_slots(spark, folder), settings)
+    out, stored = files.new_work_dir(spark, "publish"), tables.stored_rows(spark, folder)
+    files.write_results(stored, f"{out}/results", settings)
+    plan.publish(run, sheets, out, settings)
+    return spark.read.schema(stored.schema).parquet(f"{out}/results").select(*stored.columns)
+
+
 # Merging into the stored result table
 
 

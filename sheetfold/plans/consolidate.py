@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.config import ALL_REASONS, DEFAULT, Settings
@@ -221,22 +221,35 @@ def consolidate_prepared(
     )
 
 
-def publish(run: Consolidation, path: str, settings: Settings = DEFAULT) -> None:
-    """Write a run: results per accepted dataset, verdicts, quarantined cells, warnings.
+def publish(run: Consolidation, sheets: DataFrame, path: str, settings: Settings = DEFAULT) -> None:
+    """Write a run: results per accepted dataset, verdicts, and what was found in each judged dataset.
 
-    Results are partitioned by dataset and replace only the datasets
-    written; a rejected dataset keeps whatever was published for it before.
+    All tables are partitioned by dataset, and only the datasets of this run
+    are replaced.  A rejected dataset keeps the result published for it
+    before; all its rows are set aside in ``rejected`` with the reason.
     """
+    rejected = run.verdicts.filter(F.col("status") == "rejected").select("source", "reason")
+    _replace_reports(run.verdicts, run.verdicts, f"{path}/verdicts")
+    _replace_reports(sheets.join(broadcast_if_small(rejected), "source"), run.verdicts, f"{path}/rejected")
+    _replace_reports(run.bad_cells, run.verdicts, f"{path}/quarantine")
+    _replace_reports(run.warnings, run.verdicts, f"{path}/warnings")
     write_results(run.result, f"{path}/results", settings)
-    run.verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("status").parquet(
-        f"{path}/verdicts"
-    )
-    run.bad_cells.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(
-        f"{path}/quarantine"
-    )
-    run.warnings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source").parquet(
-        f"{path}/warnings"
-    )
+
+
+def _replace_reports(rows: DataFrame, verdicts: DataFrame, path: str) -> None:
+    """Write ``rows`` so that they replace the earlier ones of every judged dataset, also where it has none now.
+
+    An overwrite only touches datasets with rows, so each gets one more row, marked ``filler``.
+    """
+    fillers = verdicts.select("source", F.lit(True).alias("filler"))
+    marked = rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True)
+    writer = marked.hint("rebalance", "source").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("source").parquet(path)
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table that ``publish`` wrote beside the results."""
+    return spark.read.parquet(path).filter("not filler").drop("filler")
 
 
 def route_datasets(sheets: DataFrame, key_map: DataFrame, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
