@@ -20,9 +20,12 @@ NEIGHBOURS = 8
 ORDERS = 6
 #: Vectors compared with each other at once.
 BLOCK = 512
-#: Vectors, fixed by a hash of their ids, whose links are counted in full to audit the search.
+#: Vectors, fixed by a hash of their ids, whose links are counted in full at a time to audit the search.
 AUDITED = 1_000
-#: Share of the audited links that must be found; below it, the search goes on with new orders.
+#: The audit takes further vectors until so many of them have links, but only few; or until it has taken MOST_AUDITED.
+FEW_LINKED = 50
+MOST_AUDITED = 8_000
+#: Share of its links that an audited vector must find on average; below it, the search goes on with new orders.
 RECALL = 0.98
 
 EDGES = "a long, b long, cosine double"
@@ -134,9 +137,9 @@ def _refined(graph: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return members.select("members").mapInArrow(partial(_among_neighbours, threshold=threshold), EDGES)
 
 
-def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
+def _links_of_some(nodes: DataFrame, skipped: int, threshold: float) -> DataFrame:
     """All links of ``AUDITED`` vectors, from comparing those with every vector."""
-    chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(AUDITED).select("node", "embedding").toArrow()
+    chosen = nodes.orderBy(F.xxhash64("node"), "node").offset(skipped).limit(AUDITED).select("node", "embedding").toArrow()
     shared = nodes.sparkSession.sparkContext.broadcast(chosen)
 
     def compare(queries: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,12 +150,36 @@ def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
             rows, widths = unit_rows(both)
             nodes, n = batch.column("node").to_numpy(), len(asked)
             cosine = np.where(widths[:n, None] == widths[n:], rows[:n] @ rows[n:].T, -2.0)
-            a, b = np.nonzero((cosine >= threshold) & (asked[:, None] != nodes))
+            # The search may round a cosine at the very threshold the other way, so such links are not asked for.
+            a, b = np.nonzero((cosine >= threshold + 1e-12) & (asked[:, None] != nodes))
             yield _edge_batch([[asked[a], nodes[b], cosine[a, b]]])
 
     return nodes.select("node", "embedding").mapInArrow(partial(compare, shared), EDGES)
 
 
+def _audit(nodes: DataFrame, threshold: float) -> DataFrame:
+    """All links of some vectors, taken until ``FEW_LINKED`` of them have up to ``NEIGHBOURS`` links."""
+    links = nodes.sparkSession.createDataFrame([], EDGES)
+    for skipped in range(0, min(nodes.count(), MOST_AUDITED), AUDITED):
+        links = links.union(stored(_links_of_some(nodes, skipped, threshold), "audited-links"))
+        if links.groupBy("a").count().filter(F.col("count") <= NEIGHBOURS).count() >= FEW_LINKED:
+            break
+    return links
+
+
+def _recall(audit: DataFrame, groups: DataFrame) -> float:
+    """The share of its links that an audited vector finds within its group, on average.
+
+    Vectors with few links and those with many are averaged apart, and the lower share counts, so that a large
+    group cannot hide what small ones miss.  Without any audited link it is 1.
+    """
+    ends = (groups.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    joined = audit.join(next(ends), "a", "left").join(next(ends), "b", "left")
+    found = F.coalesce(F.col("component_a") == F.col("component_b"), F.lit(False)).cast("int")
+    each = joined.groupBy("a").agg(F.avg(found).alias("share"), (F.count(F.lit(1)) <= NEIGHBOURS).alias("few"))
+    return min((r["share"] for r in each.groupBy("few").agg(F.avg("share").alias("share")).collect()), default=1.0)
+
+
 def _count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """Links of every vector, by comparing each component in full, one pair of blocks at a time.
 
@@ -188,10 +215,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
 
     Equal vectors are searched for as one.  Sorting by random planes and comparing successive vectors
     starts a graph of nearest neighbours; then the neighbours of each vector are compared with one another until
-    that finds hardly any new group.  A neighbour list full of links would hide further ones, so each
+    that neither adds a vector to a group nor merges two.  A neighbour list full of links would hide further ones, so each
     comparison also passes on which vectors it found connected, whatever their number; links are then
-    counted within each component in full.  An audit compares some vectors with all others
-    and starts further rounds until enough of their links are found.
+    counted within each component in full.  New orders follow until a whole set of them connects nothing
+    further, and until an audit, which compares some vectors with all others, finds enough of their links.
 
     Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing; nor do
     vectors of different lengths.  Rows without an id get no component and are kept.  Repeated rows count
@@ -203,24 +230,24 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
     known = vectors.filter(valid).distinct()
     nodes = known.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(nodes, "distinct-vectors")
-    audit = stored(_audit(nodes, threshold), "audited-links")
+    audit = _audit(nodes, threshold)
 
-    edges, recall, seed = nodes.sparkSession.createDataFrame([], EDGES), 0.0, 0
-    while recall < RECALL:
+    # Every vector that joins a group and every merger of two groups makes one more vector not the smallest of its own.
+    edges, joined, before, seed = nodes.sparkSession.createDataFrame([], EDGES), 0, None, 0
+    while joined != before or _recall(audit, groups) < RECALL:
+        before = joined
         coded = nodes.mapInArrow(partial(_codes, seed=seed, orders=ORDERS), "order long, code long, node long, embedding array<double>")
         ordered = coded.repartitionByRange("order", "code", "node").sortWithinPartitions("order", "code", "node")
         start = ordered.select("node", "embedding").mapInArrow(partial(_in_blocks, threshold=threshold), EDGES)
         edges = stored(edges.union(start), "neighbour-edges")
-        groups, before = connected_components(edges.filter("cosine = 2")), None
-        while before is None or groups.count() > before * 1.001:
-            before = groups.count()
+        groups, last = connected_components(edges.filter("cosine = 2")), None
+        joined = groups.filter("node <> component").count()
+        while joined != last:
+            last = joined
             found = _refined(stored(_nearest(edges), "neighbour-graph"), nodes, threshold)
             edges = stored(_nearest(edges.union(found)).union(edges.union(found).filter("cosine = 2")), "neighbour-edges")
             groups = connected_components(edges.filter("cosine = 2"))
-        ends = (groups.select(F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
-        joined = audit.join(next(ends), "a", "left").join(next(ends), "b", "left")
-        recall = joined.agg(F.avg(F.coalesce(F.col("component_a") == F.col("component_b"), F.lit(False)).cast("int"))).first()[0]
-        recall = 1.0 if recall is None else recall
+            joined = groups.filter("node <> component").count()
         seed += ORDERS
 
     links = stored(_count_links(nodes, groups, threshold), "link-counts")

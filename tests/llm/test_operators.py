@@ -164,6 +164,23 @@ def test_vectors(spark):
     assert found == {k: (int(linked[k].sum()) - 1, want[k]) if k < len(rows) else (0, k) for k in range(len(rows) + len(odd))}
 
 
+def test_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    # One order at a time and no help from neighbours: a single order misses about a third of the pairs.
+    monkeypatch.setattr(vector_dedup, "ORDERS", 1)
+    monkeypatch.setattr(vector_dedup, "_refined", lambda graph, nodes, threshold: graph.limit(0))
+    rng = np.random.default_rng(7)
+    base = rng.standard_normal((4000, 64))
+    pairs = base[:200] + rng.standard_normal((200, 64)) * 0.28
+    cosines = (base[:200] * pairs).sum(1) / np.linalg.norm(base[:200], axis=1) / np.linalg.norm(pairs, axis=1)
+    linked = np.flatnonzero(cosines >= 0.95)
+    group = base[-1] + rng.standard_normal((200, 64)) * 0.01
+    rows = np.concatenate([base, pairs, group]).tolist()
+    frame = spark.createDataFrame([*enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["component_id"] for r in vector_dedup.near_duplicate_vectors(frame).collect()}
+    assert sum(found[4000 + k] == k for k in linked) >= 0.98 * len(linked)
+    assert {found[4200 + k] for k in range(200)} == {3999}
+
+
 def test_tokens_equal_the_library(spark, texts):
     from tokenizers import Tokenizer
 
