@@ -29,22 +29,28 @@ FORMS = (
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of one set of characters, with the bits of entropy that mark a window of them as random."""
+    """Runs of one set of characters, with the bits of entropy that mark a window of them as random.
+
+    With ``digit``, the random part must hold one, which long words and names do not.
+    """
 
     kind: str
     characters: str
     bits: float
+    digit: bool = False
 
 
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 # In windows of 24, random hexadecimal digits have about 3.3 bits and random base64 about 4.4,
 # while words and paths in the larger alphabet stay near 3.5.
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdefABCDEF", 3.0),
-    CharacterClass("random_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-", 4.1),
+    CharacterClass("random_text", UPPER + LOWER + DIGITS + "+/=_-", 4.1),
 )
 WINDOW = 24
 # Strings that look random but are no secrets: counting sequences, alphabets, placeholders, content digests.
-ALLOWED = (r"(?i)0123456789|abcdefghijkl", r"(?i)example|placeholder|changeme|your[_-]", r"^sha(1|256|384|512)-")
+# Each excuses what it matches, up to the next separator on either side.
+ALLOWED = (r"(?i)0123456789|abcdefghijkl", r"(?i)example|placeholder|changeme|your[_-]", r"^sha(1|256|384|512)-.*")
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
@@ -117,8 +123,9 @@ def find_secrets(
 
     A span has ``start`` and ``end`` (code points, end exclusive), ``kind``, ``rank`` (the
     kind's place in the list) and ``value``.  Each form gives its leftmost matches that
-    do not overlap.  Each character class adds the random part of its runs, unless a
-    pattern in ``allowed`` occurs in the run or a form's span already covers the part.
+    do not overlap.  Each character class adds the random part of its runs, unless
+    a form's or another class's span already covers the part.  What a pattern in ``allowed``
+    excuses does not count as random, nor does anything in a run that is excused as a whole.
 
     A null or empty text has no spans; rows stay one to one, repeated rows too; an
     empty table stays empty.  A column of ``docs`` named ``spans`` is replaced.
@@ -141,6 +148,13 @@ def find_secrets(
 
     known = F.concat(F.array().cast(SPANS), *(long_enough(f) if f.least > 1 else spans[f.kind] for f in forms))
 
+    excused = "|".join(f"[^/=_-]*(?:{a})[^/=_-]*" for a in allowed) or "(?!)"
+
+    def random_without_excused(c: CharacterClass, s: Column) -> Column:
+        # A stretch of one character keeps windows from joining what lay on either side.
+        rest = F.regexp_replace(s["value"], excused, c.characters[0] * window)
+        return F.when(s["value"].rlike(excused), _random_part(rest, c.characters, c.bits, window)["first"].isNotNull()).otherwise(True)
+
     def random_parts(c: CharacterClass) -> Column:
         def part(s: Column) -> Column:
             at = _random_part(s["value"], c.characters, c.bits, window)
@@ -155,13 +169,24 @@ def find_secrets(
                 ),
             )[0]
 
-        judged = F.filter(spans[c.kind], lambda s: ~F.greatest(F.lit(False), F.lit(False), *(s["value"].rlike(a) for a in allowed)))
-        return F.filter(F.transform(judged, part), lambda s: s["start"].isNotNull())
+        judged = F.filter(spans[c.kind], lambda s: random_without_excused(c, s))
+        return F.filter(F.transform(judged, part), lambda s: s["start"].isNotNull() & (s["value"].rlike("[0-9]") if c.digit else F.lit(True)))
 
-    added = F.concat(F.array().cast(SPANS), *(random_parts(c) for c in classes))
-    found = found.withColumns({"_known": known, "_added": added})
-    new = F.filter("_added", lambda s: ~F.exists("_known", lambda k: (k["start"] <= s["start"]) & (k["end"] >= s["end"])))
-    return found.withColumn("spans", F.array_sort(F.concat("_known", new))).drop(*places.values(), "_known", "_added")
+    def covers(o: Column, s: Column) -> Column:
+        return (o["start"] <= s["start"]) & (o["end"] >= s["end"])
+
+    def goes_before(o: Column, s: Column) -> Column:
+        return covers(o, s) & (~covers(s, o) | (o["rank"] < s["rank"]))
+
+    none = F.array().cast(SPANS)
+    added = F.concat(none, *(random_parts(c) for c in classes))
+    harmless = F.concat(none, *(F.filter(spans[c.kind], lambda s: F.regexp_replace(s["value"], excused, "") == "") for c in classes))
+    found = found.withColumns({"_known": known, "_added": added, "_harmless": harmless})
+    new = F.filter(
+        "_added",
+        lambda s: ~F.exists(F.concat("_known", "_harmless"), lambda k: covers(k, s)) & ~F.exists("_added", lambda o: goes_before(o, s)),
+    )
+    return found.withColumn("spans", F.array_sort(F.concat("_known", new))).drop(*places.values(), "_known", "_added", "_harmless")
 
 
 def describe(spans: Column) -> Column:

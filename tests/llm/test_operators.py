@@ -96,6 +96,17 @@ def test_secrets(spark):
     assert masked[2] is None and masked[4] == "plain prose only"
 
 
+def test_allowed_word_excuses_only_its_own_piece(spark):
+    # Random strings made for this test only.
+    rng = random.Random(12)
+    key = "".join(rng.sample(string.ascii_letters + string.digits, 40))
+    texts = [f"example_key={key}", f"/example/{key}", f"example{key}", f"sha256-{key[:20]}/{key}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()}
+    assert key[-30:] not in masked[0] + masked[1]
+    assert [masked[2], masked[3]] == texts[2:]
+
+
 def test_repeated_passages(spark, texts):
     rows = [(d, t) for d, t in texts if d is not None and not (d == 4 and t is texts[-1][1])]
     seen, want = set(), {}
