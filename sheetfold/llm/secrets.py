@@ -41,11 +41,14 @@ class CharacterClass:
 
 
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-# In windows of 24, random hexadecimal digits have about 3.3 bits and random base64 about 4.4,
-# while words and paths in the larger alphabet stay near 3.5.
+# In windows of 24, paths reach 4 bits, so runs with separators need 4.1.  Runs without any are rarely
+# harmless, and their thresholds find 98% or more of random strings of 24 characters.
 CLASSES = (
     CharacterClass("random_hex", "0123456789abcdefABCDEF", 3.0),
     CharacterClass("random_text", UPPER + LOWER + DIGITS + "+/=_-", 4.1),
+    CharacterClass("random_mixed", UPPER + LOWER + DIGITS, 3.9, digit=True),
+    CharacterClass("random_lower", LOWER + DIGITS, 3.5, digit=True),
+    CharacterClass("random_upper", UPPER + DIGITS, 3.5, digit=True),
 )
 WINDOW = 24
 # Strings that look random but are no secrets: counting sequences, alphabets, placeholders, content digests.

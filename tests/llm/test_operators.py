@@ -96,6 +96,18 @@ def test_secrets(spark):
     assert masked[2] is None and masked[4] == "plain prose only"
 
 
+def test_random_keys_of_small_alphabets(spark):
+    # Random strings made for this test only.
+    rng = random.Random(11)
+    small = [string.ascii_lowercase + string.digits, string.ascii_uppercase + "234567"]
+    keys = ["".join(rng.choices(small[k % 2], k=32)) for k in range(100)]
+    harmless = ["donaudampfschifffahrtsgesellschaft", "NeedCurrentDirectoryForExePath", "/usr/lib/python3/site-packages/pyspark/sql"]
+    docs = spark.createDataFrame([*enumerate(f"see {x} here" for x in [*keys, *harmless])], "doc_id long, text string")
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()}
+    assert sum(masked[k] == "see [secret] here" for k in range(100)) >= 97
+    assert [masked[100 + k] for k in range(3)] == [f"see {x} here" for x in harmless]
+
+
 def test_allowed_word_excuses_only_its_own_piece(spark):
     # Random strings made for this test only.
     rng = random.Random(12)
