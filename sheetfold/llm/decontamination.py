@@ -58,6 +58,8 @@ class Item:
     item_id: int
     text: str
     edits: int
+    #: Too short to tell by itself: it counts only where it stands as a sentence or line of its own.
+    short: bool = False
 
     def pieces(self) -> Iterator[tuple[int, str]]:
         """``edits`` + 1 pieces of equal length: edits that few leave one of them whole."""
@@ -65,20 +67,41 @@ class Item:
         return ((a, self.text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False))
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether ``text[start:end]`` begins and ends where a sentence or line does; spaces beside it do not count."""
+    before, after = text[max(0, start - 2) : start].rstrip(" ")[-1:], text[end : end + 2].lstrip(" ")[:1]
+    return not before.isalnum() and (not after.isalnum() or not text[end - 1].isalnum())
+
+
+def _automaton(items: list[Item]) -> ahocorasick.Automaton | None:
+    found: defaultdict[str, list[tuple[int, Item]]] = defaultdict(list)
+    for item in items:
+        for at, piece in item.pieces():
+            found[piece].append((at, item))
+    automaton = ahocorasick.Automaton()
+    for piece, owners in found.items():
+        automaton.add_word(piece, (len(piece), owners))
+    automaton.make_automaton()
+    return automaton if found else None
+
+
 class _Finder:
     def __init__(self, items: list[Item]):
-        found: defaultdict[str, list[tuple[int, Item]]] = defaultdict(list)
-        for item in items:
-            for at, piece in item.pieces():
-                found[piece].append((at, item))
-        self.automaton = ahocorasick.Automaton()
-        for piece, owners in found.items():
-            self.automaton.add_word(piece, (len(piece), owners))
-        self.automaton.make_automaton()
+        self.automaton = _automaton([i for i in items if not i.short])
+        self.short = _automaton([i for i in items if i.short])
 
     def leaks(self, text: str) -> dict[int, int]:
         """The items that ``text`` holds, each with the least edit distance found."""
-        text, found = normal(text), {}
+        found: dict[int, int] = {}
+        if self.short:
+            lines = "\n".join(normal(line) for line in text.splitlines())
+            for last, (length, owners) in self.short.iter(lines):
+                new = [item.item_id for _, item in owners if item.item_id not in found]
+                if new and stands_alone(lines, last + 1 - length, last + 1):
+                    found |= dict.fromkeys(new, 0)
+        if not self.automaton:
+            return found
+        text = normal(text)
         checked: set[tuple[int, int]] = set()
         for last, (length, owners) in self.automaton.iter(text):
             for at, item in owners:
@@ -109,7 +132,9 @@ def _item_blocks(benchmark: DataFrame, edits_percent: int, least_characters: int
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).collect()
         texts = [(r.item_id, normal(r.text)) for r in rows]
-        block = [Item(i, t, len(t) * edits_percent // 100) for i, t in texts if len(t) >= least_characters]
+        long = [Item(i, t, len(t) * edits_percent // 100) for i, t in texts if len(t) >= least_characters]
+        short = [Item(i, t, 0, short=True) for i, t in texts if len(t) < least_characters and any(c.isalnum() for c in t)]
+        block = long + short
         yield benchmark.sparkSession.sparkContext.broadcast(block)
 
 
@@ -121,8 +146,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits_percent: int = EDITS
     more than the edits it may have, so one piece is unharmed: all pieces are searched for at once, and the
     surroundings of each hit are compared in full.
 
-    Items shorter than ``least_characters`` would match by chance and are left out, as are those
-    without text or id; texts that share an ``item_id`` count as one item.  Null or empty texts
+    Items shorter than ``least_characters`` would match by chance inside other sentences: they count only
+    without edits and as a sentence or line of their own.  Items without text or id are left out; texts that share an ``item_id`` count as one item.  Null or empty texts
     hold nothing; repeated rows are reported each; without leaks the result is empty.
     """
 

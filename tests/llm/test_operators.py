@@ -228,6 +228,15 @@ def test_leaks_with_edits(spark, texts):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
 
 
+def test_short_items_leak_as_sentences(spark):
+    benchmark = spark.createDataFrame([(1, "水的沸点是多少？"), (2, "Name a prime")], "item_id long, text string")
+    texts = ["你好。水的沸点是多少？一百度", "Quiz\nname a  prime\nseven", "they name a prime minister", "关于水的沸点是多少？", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["distance"]) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(0, 1, 0), (1, 2, 0)}
+    assert decontamination.without_leaks(docs, benchmark).count() == 3
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     # Invented insults in invented prose.
