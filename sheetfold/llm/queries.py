@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, passages, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
+from sheetfold.llm import decontamination, mixing, near_dedup, packing, passages, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
 from sheetfold.sources.tables import read_table
 
 
@@ -46,10 +46,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, folder, "documents"), width=4, percent=80)
 
 
+def _tokenizer_file(name: str) -> str:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which part of which training sequence of 4096 tokens each piece of a document fills, with a checksum of its ids."""
+    tokenizer = _tokenizer_file("word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, end_id=2, size=4096)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the tokenizer in ``TOKENIZER_DIR``, and whether they exceed a context of 1024."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
-        counts = token_counts.count_tokens(read_table(spark, folder, "documents"), file.read())
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 

@@ -84,7 +84,7 @@ def prove_shortcut(tokenizer_json: str) -> Shortcut:
     return Shortcut(tokenizer_json, pattern, special, frozenset(s for s, e in zip(pieces, encoded, strict=True) if len(e.ids) == 1))
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that stands for each byte in a byte-level vocabulary: itself if printable, else from 256 on."""
     shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     hidden = [b for b in range(256) if b not in shown]
@@ -101,7 +101,7 @@ class _Counter:
         self.special = re.compile("|".join(map(re.escape, shortcut.special)) or r"(?!)").search
         self.whole = dict.fromkeys(shortcut.whole, 1)
         self.known = dict(self.whole)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
     def piece(self, text: str) -> int:
         """Tokens of one piece, merged by the model alone."""
