@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.llm import decontamination, mixing, near_dedup, packing, passages, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
+from sheetfold.llm import alignment, decontamination, mixing, near_dedup, packing, passages, quality, secrets, token_counts, toxicity, url_filter, vector_dedup
 from sheetfold.sources.tables import read_table
 
 
@@ -58,6 +58,15 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document, how usual the links are, and a digest of the groups."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    docs, byte_level = read_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json")
+    return alignment.align_tokens(docs, byte_level, model, keep=digest).withColumnRenamed("groups", "groups_sha256")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the tokenizer in ``TOKENIZER_DIR``, and whether they exceed a context of 1024."""
     counts = token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
