@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,8 @@ from sheetfold.llm.words import portions
 
 #: Pairs of ids whose counts every worker gets: the most frequent ones, at 17 bytes each.
 SHARED_PAIRS = 1 << 20
-#: Links of chunks that a worker remembers; beyond, it starts anew.
-REMEMBERED = 3_000_000
+#: Chunks whose tokens a worker remembers; beyond, it starts anew.
+REMEMBERED = 1_000_000
 SPACE = "▁"
 # A space after anything but white space: no token of either tokenizer reaches across its start.
 _STARTS = re.compile(r"(?<=\S)(?= )")
@@ -37,32 +37,49 @@ ALIGNED = (
 )
 
 
-def common_groups(ends_a: Iterable[int], ends_b: Iterable[int]) -> Iterator[tuple[slice, slice]]:
-    """The smallest runs of tokens of both lists that cover the same bytes; the ends are cumulative lengths."""
-    at_a = {end: k for k, end in enumerate(ends_a, 1)}
-    at_b = {end: k for k, end in enumerate(ends_b, 1)}
-    i = j = 0
-    for end in sorted(at_a.keys() & at_b.keys()):
-        yield slice(i, at_a[end]), slice(j, at_b[end])
-        i, j = at_a[end], at_b[end]
+def common_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the smallest runs of tokens end that cover the same bytes, as numbers of tokens of either list.
 
+    The arguments are cumulative lengths in bytes.
+    """
+    at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1), strict=True))
+    at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
+    common = sorted(at_a.keys() & at_b.keys())
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+
+
+def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of tokens whose bytes overlap, as places in either list.
+
+    What two tokens share lies between two successive ends, of whichever list, and no other pair shares it.
+    """
+    ends = np.union1d(ends_a, ends_b)
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+
+
+class Ragged:
+    """Lists of numbers in a row."""
 
-def overlaps(ends_a: list[int], ends_b: list[int], a: slice, b: slice) -> Iterator[tuple[int, int]]:
-    """The pairs of tokens within one group whose bytes overlap."""
-    i, j = a.start, b.start
-    while i < a.stop and j < b.stop:
-        yield i, j
-        if ends_a[i] <= ends_b[j]:
-            i += 1
-        else:
-            j += 1
+    def __init__(self) -> None:
+        self.values, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
+    def add(self, lists: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum())])
 
-class Aligner(dict):
-    """Aligns texts chunk by chunk and remembers the chunks.
+    def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of some lists in a row, and how many each has."""
+        sizes = np.diff(self.ends)[numbers]
+        before = np.cumsum(sizes) - sizes
+        return self.values[np.arange(sizes.sum()) + np.repeat(self.ends[numbers] - before, sizes)], sizes
+
+
+class Chunks(dict):
+    """The tokens of texts, looked up chunk by chunk.
 
     Both tokenizers start a new token at a space that follows other characters, whatever stands around it, so a
-    text's groups are those of its chunks from one such space to the next.  Maps each chunk, without its
+    text's tokens are those of its chunks from one such space to the next.  Maps each known chunk, without its
     first space, to its number in the lists.
     """
 
@@ -73,108 +90,134 @@ class Aligner(dict):
         self.b = SentencePieceProcessor(model_proto=piece_model)
         bytes_of = {letter: byte for byte, letter in byte_letters().items()}
         vocabulary = self.a.get_vocab(with_added_tokens=False)
-        self.bytes_a = {k: bytes(bytes_of.get(c, ord(c)) for c in token) for token, k in vocabulary.items()}
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, k in vocabulary.items():
+            self.bytes_a[k] = bytes(bytes_of.get(c, ord(c)) for c in token)
         pieces = [self.b.id_to_piece(k) for k in range(self.b.get_piece_size())]
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces with a space after other characters cannot be aligned chunk by chunk")
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(k) else p.replace(SPACE, " ").encode() for k, p in enumerate(pieces)]
+        self.sizes_a, self.sizes_b = (np.array([*map(len, strings)]) for strings in (self.bytes_a, self.bytes_b))
+        # Each id as text: within a group, and at its end.
+        names = [[f"{k}{end}" for k in range(len(strings))] for strings, ends in ((self.bytes_a, ",|"), (self.bytes_b, ",;")) for end in ends]
+        self.names = np.array(list(chain.from_iterable(names)), object)
         self.forget()
 
     def forget(self) -> None:
         self.clear()
-        self.groups: list[str] = []
-        self.sizes = array("q")
-        self.links, self.ends = array("q"), array("q", [0])
-
-    def key(self, a: int, b: int) -> int:
-        return a * len(self.bytes_b) + b
+        self.ids_a, self.ids_b, self.spelled = Ragged(), Ragged(), np.zeros(0, bool)
 
     def learn(self, chunks: list[str]) -> None:
-        """Align new chunks; one whose tokens do not spell it gets no group."""
-        tokens_a = self.a.encode_batch_fast([" " + c for c in chunks], add_special_tokens=False)
-        for chunk, found, ids_b in zip(chunks, tokens_a, self.b.encode(chunks, num_threads=1), strict=True):
-            # A chunk of nothing but its first space is a piece of its own; alone, B would skip it.
-            ids_a, ids_b = found.ids, ids_b if chunk else [self.b.piece_to_id(SPACE)]
-            parts_a, parts_b = [self.bytes_a[k] for k in ids_a], [self.bytes_b[k] for k in ids_b]
-            groups = []
-            if b"".join(parts_a) == b"".join(parts_b) == f" {chunk}".encode():
-                ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
-                for a, b in common_groups(ends_a, ends_b):
-                    groups.append(f"{','.join(map(str, ids_a[a]))}|{','.join(map(str, ids_b[b]))}")
-                    self.links.extend(self.key(ids_a[i], ids_b[j]) for i, j in overlaps(ends_a, ends_b, a, b))
-            self[chunk] = len(self.groups)
-            self.groups.append(";".join(groups))
-            self.sizes.extend((len(ids_a), len(ids_b), len(groups)))
-            self.ends.append(len(self.links))
-
-    def chunks(self, texts: list[str]) -> list[np.ndarray]:
-        """The numbers of each text's chunks; none for empty texts and those that some token does not spell."""
-        if len(self.links) > REMEMBERED:
+        ids_a = [e.ids for e in self.a.encode_batch_fast([f" {c}" for c in chunks], add_special_tokens=False)]
+        # A chunk of nothing but its first space is a piece of its own; alone, B would skip it.
+        ids_b = [ids if c else [self.b.piece_to_id(SPACE)] for c, ids in zip(chunks, self.b.encode(chunks, num_threads=1), strict=True)]
+        spelled = [
+            b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == f" {c}".encode()
+            for c, a, b in zip(chunks, ids_a, ids_b, strict=True)
+        ]
+        self.update(zip(chunks, range(len(self), len(self) + len(chunks)), strict=True))
+        self.ids_a.add(ids_a)
+        self.ids_b.add(ids_b)
+        self.spelled = np.concatenate([self.spelled, np.array(spelled, bool)])
+
+    def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The ids of all texts in a row, for A and B, and which text each token is in.
+
+        Empty texts, and those that the tokens do not spell, have none.
+        """
+        if len(self) > REMEMBERED:
             self.forget()
-        cut = [[c[1:] for c in _STARTS.split(" " + t)] if _WIDE(" " + t) else t.split(" ") if t else [] for t in texts]
+        cut = [[c[1:] for c in _STARTS.split(f" {t}")] if _WIDE(f" {t}") else t.split(" ") if t else [] for t in texts]
         if new := list(set(chain.from_iterable(cut)).difference(self)):
             self.learn(new)
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64)
-        found = np.split(numbers, np.cumsum([len(c) for c in cut])[:-1])
-        spelled = np.diff(np.array(self.ends)) > 0
-        return [n if spelled[n].all() else n[:0] for n in found]
+        counts = np.fromiter(map(len, cut), np.int64, len(cut))
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
+        owners = np.repeat(np.arange(len(cut)), counts)
+        bad = np.bincount(owners, ~self.spelled[numbers], len(cut)) > 0
+        numbers, owners = numbers[~bad[owners]], owners[~bad[owners]]
+        found = [ids.take(numbers) for ids in (self.ids_a, self.ids_b)]
+        return [ids for ids, _ in found], [np.repeat(owners, sizes) for _, sizes in found]
 
 
 @lru_cache(1)
-def _aligner(shared: Broadcast) -> Aligner:
+def _chunks(shared: Broadcast) -> Chunks:
     """One for all tasks of a worker."""
-    return Aligner(*shared.value)
-
-
-def _ragged(values: np.ndarray, ends: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The values of all ``numbers`` in a row, and how many each has."""
-    sizes = np.diff(ends)[numbers]
-    before = np.cumsum(sizes) - sizes
-    return values[np.arange(sizes.sum()) + np.repeat(ends[numbers] - before, sizes)], sizes
-
-
-def _linked(aligner: Aligner, texts: list[str]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The chunks of each text, the links of all of them in a row, and which text each link is in."""
-    found = aligner.chunks(texts)
-    numbers = np.concatenate([*found, np.zeros(0, np.int64)])
-    links, sizes = _ragged(np.array(aligner.links), np.array(aligner.ends), numbers)
-    return found, links, np.repeat(np.repeat(np.arange(len(found)), [len(n) for n in found]), sizes)
+    return Chunks(*shared.value)
+
+
+@dataclass
+class Aligned:
+    """Some texts' tokens in a row, and all pairs of them that overlap."""
+
+    chunks: Chunks
+    texts: list[str]
+
+    def __post_init__(self) -> None:
+        (self.a, self.b), (self.owners_a, self.owners_b) = self.chunks.tokens(self.texts)
+        # Where A spells the same as B, both lists stay in step from text to text.
+        self.ends_a, self.ends_b = np.cumsum(self.chunks.sizes_a[self.a]), np.cumsum(self.chunks.sizes_b[self.b])
+        at_a, at_b = overlaps(self.ends_a, self.ends_b)
+        self.owners = self.owners_a[at_a]
+        self.links = self.key(self.a[at_a], self.b[at_b])
+
+    def key(self, a: np.ndarray | int, b: np.ndarray | int) -> np.ndarray | int:
+        """One number for a pair of ids."""
+        return a * len(self.chunks.bytes_b) + b
+
+    def count(self, owners: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, minlength=len(self.texts))
+
+    def distinct(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Of the chosen links, each text's different pairs: text, ids, and how often they occur there."""
+        width = self.key(len(self.chunks.bytes_a), 0)
+        found, times = np.unique(self.owners[chosen] * width + self.links[chosen], return_counts=True)
+        return found // width, np.divmod(found % width, len(self.chunks.bytes_b)), times
+
+    def groups(self) -> tuple[np.ndarray, list[str]]:
+        """How many groups each text has, and the groups as text."""
+        stops = common_groups(self.ends_a, self.ends_b)
+        names, order, first = [], [], 0
+        for side, (ids, ends, vocabulary) in enumerate(zip((self.a, self.b), stops, (self.chunks.bytes_a, self.chunks.bytes_b), strict=True)):
+            last = np.zeros(len(ids), np.int64)
+            last[ends - 1] = 1
+            names.append(first + last * len(vocabulary) + ids)
+            order.append(2 * (np.cumsum(last) - last) + side)
+            first += 2 * len(vocabulary)
+        turn = np.argsort(np.concatenate(order), kind="stable")
+        words = self.chunks.names[np.concatenate(names)[turn]].tolist()
+        stop = np.cumsum(self.count(self.owners_a) + self.count(self.owners_b)).tolist()
+        texts = ["".join(words[a:b])[:-1] for a, b in zip([0, *stop], stop, strict=False)]
+        return self.count(self.owners_a[stops[0] - 1]), texts
 
 
 def _count(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
     """How many texts hold each pair of linked ids, for a few texts at a time."""
     for batch in portions(batches):
-        aligner = _aligner(shared)
-        _, links, owners = _linked(aligner, batch.column("text").to_pylist())
-        width = aligner.key(len(aligner.bytes_a), 0)
-        keys, docs = np.unique(np.unique(owners * width + links) % width, return_counts=True)
-        a, b = np.divmod(keys, len(aligner.bytes_b))
-        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(docs)], names=["a", "b", "docs"])
+        found = Aligned(_chunks(shared), batch.column("text").to_pylist())
+        _, (a, b), _ = found.distinct(slice(None))
+        keys, docs = np.unique(found.key(a, b), return_counts=True)
+        columns = [*(x.astype(np.int32) for x in np.divmod(keys, len(found.chunks.bytes_b))), docs]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["a", "b", "docs"])
 
 
 def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """The rows of ``ALIGNED``: counts of frequent pairs are summed, the others listed."""
     a, b, docs, best = frequent.value
     for batch in portions(batches):
-        aligner = _aligner(shared)
-        known = aligner.key(a.astype(np.int64), b)
-        found, links, owners = _linked(aligner, batch.column("text").to_pylist())
-        n = len(found)
-        at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
-        hit = known[at] == links if len(known) else np.zeros(len(links), bool)
-        count_sum, n_best = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        np.add.at(count_sum, owners[hit], docs[at[hit]])
-        np.add.at(n_best, owners[hit], best[at[hit]])
-        width = aligner.key(len(aligner.bytes_a), 0)
-        rare, times = np.unique(owners[~hit] * width + links[~hit], return_counts=True)
-        rare_a, rare_b = np.divmod(rare % width, len(aligner.bytes_b))
-        listed = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (rare_a, rare_b, times)], names=["a", "b", "times"])
-        listed = pa.ListArray.from_arrays(np.searchsorted(rare, np.arange(n + 1) * width).astype(np.int32), listed)
-        all_sizes = np.array(aligner.sizes).reshape(-1, 3)
-        sizes = np.array([all_sizes[f].sum(0) for f in found], np.int64).reshape(-1, 3).T
-        groups = [";".join(map(aligner.groups.__getitem__, f.tolist())) for f in found]
-        columns = [batch.column("doc_id"), *sizes, np.bincount(owners, minlength=n), n_best, count_sum, groups, listed]
-        names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "rare"]
+        found, n = Aligned(_chunks(shared), batch.column("text").to_pylist()), batch.num_rows
+        # A last key that no link has, so that every search ends in the list.
+        known = np.append(found.key(a.astype(np.int64), b), np.iinfo(np.int64).max)
+        at = np.searchsorted(known, found.links)
+        hit = known[at] == found.links
+        sums = [np.zeros(n, np.int64), np.zeros(n, np.int64)]
+        for total, values in zip(sums, (best, docs), strict=True):
+            np.add.at(total, found.owners[hit], values[at[hit]])
+        owners, ids, times = found.distinct(~hit)
+        rare = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (*ids, times)], names=["a", "b", "times"])
+        rare = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n + 1)).astype(np.int32), rare)
+        n_groups, groups = found.groups()
+        columns = [batch.column("doc_id"), *map(found.count, (found.owners_a, found.owners_b)), n_groups, found.count(found.owners), *sums, groups, rare]
+        names = [c.split()[0] for c in ALIGNED.split(", ")[: len(columns)]]
         yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names)
 
 

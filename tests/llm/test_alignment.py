@@ -8,7 +8,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from sheetfold.llm.alignment import Aligner, align_tokens
+from sheetfold.llm.alignment import Chunks, align_tokens
 
 # Made-up pieces of text that tokenizers treat in special ways.
 PARTS = [" ", "  ", "\n", " \n", "a", "the", "é", "中", "▁", "</s>", "<|endoftext|>", "\x1c", "\x00", ".", "\xa0", "\x85", "'s", "12", "😀", "é", "<0x0A>"]
@@ -21,7 +21,7 @@ def files() -> tuple[str, bytes]:
         return a.read(), b.read()
 
 
-def plain(text: str | None, files: tuple[str, bytes], parts: Aligner) -> tuple[int, int, str, list[tuple[int, int]]]:
+def plain(text: str | None, files: tuple[str, bytes], parts: Chunks) -> tuple[int, int, str, list[tuple[int, int]]]:
     """Tokens of both, the groups, and the linked ids."""
     if not text:
         return 0, 0, "", []
@@ -44,8 +44,8 @@ def plain(text: str | None, files: tuple[str, bytes], parts: Aligner) -> tuple[i
 def test_alignment_and_counts(spark, files, shared_pairs):
     rng = random.Random(3)
     texts = [None, "", " ", "The cat, the hat.", "The cat, the hat."] + ["".join(rng.choices(PARTS, k=rng.randint(1, 7))) for _ in range(60)]
-    aligner = Aligner(*files)
-    expected = [plain(t, files, aligner) for t in texts]
+    chunks = Chunks(*files)
+    expected = [plain(t, files, chunks) for t in texts]
     docs_with = Counter(pair for *_, links in expected for pair in set(links))
     highest = {a: max(n for (x, _), n in docs_with.items() if x == a) for a, _ in docs_with}
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id long, text string, groups string").repartition(3)
