@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
 from sheetfold.operators import fold, headers, inbox, mapping, merge, pack, quality, unpack
+from sheetfold.plans import compare
 from sheetfold.plans import consolidate as plan
+from sheetfold.plans.joins import released_caches
 from sheetfold.sources import files, tables
 from sheetfold.streaming import incremental
 from sheetfold.streaming.incremental import StreamPaths
@@ -57,6 +59,12 @@ def _index(spark: SparkSession, folder: str) -> pack.CategoryIndex:
     return pack.read_categories(tables.category_slots(spark, folder))
 
 
+def _delivery(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The sheets of datasets with accepted endings, the dictionary and the category list."""
+    sheets = files.accepted_datasets(_sheets(spark, folder))
+    return sheets, tables.hand_map(spark, folder), tables.category_slots(spark, folder)
+
+
 # Headers and folding
 
 
@@ -186,8 +194,12 @@ def check_header_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table of bad cells, written to a fresh shared folder."""
     data = headers.data_rows(_sheets(spark, folder))
-    return quality.check_values(mapping.filter_mapped(data, tables.hand_map(spark, folder)))
+    bad = quality.check_values(mapping.filter_mapped(data, tables.hand_map(spark, folder)))
+    path = files.new_work_dir(spark, "quarantine")
+    bad.write.parquet(path)
+    return spark.read.schema(bad.schema).parquet(path)
 
 
 def validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,9 +228,14 @@ def verdict_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assemble_result(spark: SparkSession, folder: str) -> DataFrame:
-    return plan.assemble_result(
-        _sheets(spark, folder), tables.hand_map(spark, folder), tables.category_slots(spark, folder)
-    )
+    """The result table of each dataset, unchecked, written to a fresh shared folder."""
+    path = files.new_work_dir(spark, "results")
+    with released_caches():
+        result = plan.assemble_result(
+            _sheets(spark, folder), tables.hand_map(spark, folder), tables.category_slots(spark, folder)
+        )
+        files.write_results(result, path)
+    return files.read_by_dataset(spark, path, result.schema)
 
 
 def result_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,24 +244,34 @@ def result_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def consolidate(spark: SparkSession, folder: str) -> DataFrame:
     """Result rows of the accepted datasets among the deliveries with accepted endings."""
-    sheets = files.accepted_datasets(_sheets(spark, folder))
-    run = plan.consolidate(sheets, tables.hand_map(spark, folder), tables.category_slots(spark, folder))
-    return run.result
+    return plan.consolidate(*_delivery(spark, folder)).result
 
 
-def publish_results(spark: SparkSession, folder: str) -> DataFrame:
+def publish_results(spark: SparkSession, folder: str, category_file: str) -> DataFrame:
     """The stored result table after a run: accepted datasets are replaced, all others stay as they were.
 
-    The stored rows are copied to a fresh shared folder first, which also
+    ``category_file`` is a text file with a category on each line.  The
+    stored rows are copied to a fresh shared folder first, which also
     receives the verdicts and the rows of rejected datasets.
     """
     settings = dataclasses.replace(DEFAULT, keep_source_header=True)
     sheets = files.accepted_datasets(_sheets(spark, folder))
-    run = plan.consolidate(sheets, tables.hand_map(spark, folder), tables.category_slots(spark, folder), settings)
     out, stored = files.new_work_dir(spark, "publish"), tables.stored_rows(spark, folder)
-    files.write_results(stored, f"{out}/results", settings)
-    plan.publish(run, sheets, out, settings)
-    return spark.read.schema(stored.schema).parquet(f"{out}/results").select(*stored.columns)
+    with released_caches():
+        run = plan.consolidate(sheets, tables.hand_map(spark, folder), files.category_lines(spark, category_file), settings)
+        files.write_results(stored, f"{out}/results", settings)
+        plan.publish(run, sheets, out, settings)
+    return files.read_by_dataset(spark, f"{out}/results", stored.schema)
+
+
+def compare_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new name and action, how many accepted datasets have a result, and which lie lowest and highest."""
+    return compare.compare_datasets(*_delivery(spark, folder))
+
+
+def dictionary_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per new name and action, how far apart the rows lie that are averaged under it."""
+    return compare.dictionary_fit(*_delivery(spark, folder))
 
 
 # Merging into the stored result table
@@ -263,15 +290,23 @@ def report_existing_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.merge_staged_rows(tables.stored_rows(spark, folder), tables.batch_rows(spark, folder))
+    """The merged table, written to a fresh shared folder with its reports and row counts."""
+    stored, batch = tables.stored_rows(spark, folder), tables.batch_rows(spark, folder)
+    return merge.write_merge(stored, batch, files.new_work_dir(spark, "merge"))
 
 
 def append_batch_skip_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.append_batch_skip_duplicates(tables.stored_rows(spark, folder), tables.batch_rows(spark, folder))
+    """Stored and staged rows, written to a fresh shared folder: the new table apart from the skipped rows."""
+    stored, batch = tables.stored_rows(spark, folder), tables.batch_rows(spark, folder)
+    return merge.write_append(stored, batch, files.new_work_dir(spark, "append"))
 
 
 def replace_sources(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.replace_sources(tables.stored_rows(spark, folder), tables.batch_rows(spark, folder))
+    """The stored table after a publish, in a fresh shared folder: only the batch's datasets are overwritten."""
+    stored, path = tables.stored_rows(spark, folder), files.new_work_dir(spark, "replace_sources")
+    files.write_results(stored, path)
+    files.write_results(tables.batch_rows(spark, folder).select(*stored.columns), path)
+    return files.read_by_dataset(spark, path, stored.schema)
 
 
 def merge_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,10 +364,6 @@ def files_since_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 # Files
 
 
-def scan_datasets(spark: SparkSession, folder: str) -> DataFrame:
-    return files.accepted_datasets(_sheets(spark, folder))
-
-
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the sheets as quoted delimited text in a fresh shared folder, read them back."""
     out = files.new_work_dir(spark, "csv_round_trip")
@@ -364,11 +395,18 @@ def stream_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.row_counts(spark, paths)
 
 
+def _sheets_by_dataset(spark: SparkSession, folder: str) -> str:
+    """A fresh shared folder with the sheet rows stored by dataset, as incremental runs read them."""
+    path = files.new_work_dir(spark, "sheets")
+    files.write_by_dataset(_sheets(spark, folder), path)
+    return path
+
+
 def stream_validate_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Pre-processing verdicts of datasets as their files land in the inbox."""
     paths = _stream_paths(spark, "stream_validate_datasets")
     inbox_stream = _table_stream(spark, folder, "inbox_files", tables.INBOX_SCHEMA)
-    incremental.start_screening(inbox_stream, _sheets(spark, folder), tables.hand_map(spark, folder), paths)
+    incremental.start_screening(inbox_stream, _sheets_by_dataset(spark, folder), tables.hand_map(spark, folder), paths)
     return incremental.screened(spark, paths)
 
 
@@ -387,5 +425,5 @@ def consolidate_incremental(spark: SparkSession, folder: str) -> DataFrame:
     paths = _stream_paths(spark, "consolidate_incremental")
     prepared = incremental.prepare(tables.hand_map(spark, folder), tables.category_slots(spark, folder))
     inbox_stream = _table_stream(spark, folder, "inbox_files", tables.INBOX_SCHEMA)
-    incremental.start_consolidation(inbox_stream, _sheets(spark, folder), prepared, paths)
+    incremental.start_consolidation(inbox_stream, _sheets_by_dataset(spark, folder), prepared, paths)
     return incremental.published(spark, paths)

@@ -50,11 +50,6 @@ def spelling_ranks(index: DataFrame) -> DataFrame:
     return keyed.withColumn("spelling", F.row_number().over(Window.partitionBy("name_key").orderBy("name")))
 
 
-def with_spelling(index: DataFrame) -> DataFrame:
-    """``index`` with the ``spelling`` number of its name (NULL for a NULL name)."""
-    return index.join(spelling_ranks(index).select("name", "spelling"), "name", "left")
-
-
 def repair_dictionary(key_map: DataFrame, settings: Settings = DEFAULT, strict: bool = True) -> DataFrame:
     """The repaired dictionary: one name per old id; the input is never changed.
 

@@ -8,7 +8,7 @@ large share of the batch does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sheetfold.config import DEFAULT, Settings
@@ -72,6 +72,45 @@ def new_rows(batch: DataFrame, stored: DataFrame, settings: Settings = DEFAULT)
     )
 
 
+def staged_keys(batch: DataFrame, stored: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Every key of the batch: its rows ``n``, its smallest ``pk`` and whether it ``is_stored``.
+
+    Rows without id are counted under a NULL ``id_lower``, once per dataset;
+    these are no keys.
+    """
+    keys = _keyed(batch, settings).groupBy("source", "id_lower").agg(F.count(F.lit(1)).alias("n"), F.min("pk").alias("pk"))
+    known = stored_keys(stored, settings).distinct().withColumn("is_stored", F.lit(True))
+    return keys.join(known, ["source", "id_lower"], "left").withColumn("is_stored", F.coalesce("is_stored", F.lit(False)))
+
+
+def write_merge(stored: DataFrame, batch: DataFrame, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Merge a staged batch into a new table under ``path``, with its reports; returns the merged table.
+
+    ``merged`` is what ``merge_staged_rows`` gives.  ``duplicate_keys`` lists
+    the keys repeated in the batch with their counts, ``existing_keys`` those
+    that were stored already, and ``row_counts`` has the rows before, staged,
+    added and after.  The batch is grouped once, and rows are counted while
+    the tables are written.
+    """
+    spark = batch.sparkSession
+    counts = {name: Observation(name) for name in ("n_before", "n_staged", "n_added")}
+    keys = staged_keys(batch, stored, settings)
+    keys.observe(counts["n_staged"], F.sum("n").alias("n")).write.parquet(f"{path}/staged_keys")
+    keys = spark.read.schema(keys.schema).parquet(f"{path}/staged_keys")
+    named = keys.filter("id_lower is not null")
+    named.filter("n > 1").select("source", "id_lower", "n").write.parquet(f"{path}/duplicate_keys")
+    named.filter("is_stored").select("source", "id_lower").write.parquet(f"{path}/existing_keys")
+
+    cols, one = sheet_columns(settings), F.count(F.lit(1)).alias("n")
+    added = batch.join(named.filter("not is_stored").select("pk"), "pk", "left_semi").select(*cols)
+    merged = stored.select(*cols).observe(counts["n_before"], one).unionByName(added.observe(counts["n_added"], one))
+    merged.write.parquet(f"{path}/merged")
+    before, staged, new = (o.get.get("n") or 0 for o in counts.values())
+    row = spark.range(1).select(*(F.lit(n).cast("bigint").alias(c) for c, n in (("n_before", before), ("n_staged", staged), ("n_added", new), ("n_after", before + new))))
+    row.write.parquet(f"{path}/row_counts")
+    return spark.read.schema(merged.schema).parquet(f"{path}/merged")
+
+
 def merge_staged_rows(stored: DataFrame, batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Insert-only merge: every stored row, plus the first staged row of each new key."""
     return stored.select(*sheet_columns(settings)).unionByName(new_rows(batch, stored, settings))
@@ -104,11 +143,15 @@ def append_batch_skip_duplicates(stored: DataFrame, batch: DataFrame, settings:
     return kept_stored.unionByName(staged)
 
 
-def replace_sources(stored: DataFrame, batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Stored rows of datasets absent from the batch, plus every staged row."""
-    cols = sheet_columns(settings)
-    sources = broadcast_if_small(batch.select("source").distinct())
-    return stored.select(*cols).join(sources, "source", "left_anti").select(*cols).unionByName(batch.select(*cols))
+def write_append(stored: DataFrame, batch: DataFrame, path: str, settings: Settings = DEFAULT) -> DataFrame:
+    """Append a batch into a new table under ``path``: kept rows in ``kept=true``, skipped ones in ``kept=false``.
+
+    Every row is classified once (``append_batch_skip_duplicates``) and goes
+    to one of the two.  Returns all rows read back.
+    """
+    rows = append_batch_skip_duplicates(stored, batch, settings)
+    rows.write.partitionBy("kept").parquet(path)
+    return batch.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def merge_row_counts(stored: DataFrame, batch: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -33,20 +33,30 @@ def flag_rows(sheets: DataFrame, index: DataFrame, settings: Settings = DEFAULT)
 
     ``index`` is ``dictionary_index`` of the dictionary: one row per id, so
     the left join keeps every input row exactly once.  ``mapped`` says the
-    dictionary has the id; ``name`` is its repaired name (NULL when unmapped
-    or when all its names are NULL).  One join serves the checks, the fold
-    and the pass-through of unmapped rows.
+    dictionary has the id of a data row; ``name`` is its repaired name (NULL
+    when unmapped or when all its names are NULL).  One join serves the
+    checks, the fold and the pass-through of unmapped rows.
+
+    Header rows are not looked up.  Every dataset has the same few header
+    ids, and may have many rows without id; so that these do not meet in a
+    few tasks, they are joined by dataset (``look_up``) and match nothing.
     """
     extra = [c for c in ("spelling",) if c in index.columns]
     # A dictionary of checked size is broadcast so the rows keep their
     # partitioning; a larger one is left to the planner (a shuffle join that
     # adaptive execution may split where an id is hot).
-    keys = broadcast_if_small(index.select("id_key", "name", *extra, F.lit(True).alias("mapped")), DICTIONARY_BROADCAST_ROWS)
+    keys = index.select(F.col("id_key").alias("look_up"), "name", *extra, F.lit(True).alias("mapped"))
+    keys = broadcast_if_small(keys, DICTIONARY_BROADCAST_ROWS)
     key = settings.key_column
     rows = sheets.withColumn("id_key", id_key(F.col(key))).withColumn(
         "is_header", is_header_id(F.col(key), settings.header_ids)
     )
-    return rows.join(keys, "id_key", "left").withColumn("mapped", F.coalesce(F.col("mapped"), F.lit(False)))
+    alone = F.col("is_header") | F.col("id_key").isNull()
+    rows = rows.withColumn("look_up", F.when(alone, F.concat(F.lit("\0"), "source")).otherwise(F.col("id_key")))
+    found = ~alone & F.coalesce(F.col("mapped"), F.lit(False))
+    return rows.join(keys, "look_up", "left").withColumns(
+        {"mapped": found, **{c: F.when(~alone, F.col(c)) for c in ("name", *extra)}}
+    )
 
 
 def _any_cell(settings: Settings, pred) -> Column:

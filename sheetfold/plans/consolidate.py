@@ -5,11 +5,11 @@ action families by its header, re-key rows through the dictionary, average
 and round per new name, pack names into category slots, append the rows the
 dictionary does not know, and publish only the datasets that pass.
 
-All datasets share one plan.  The sheet rows are joined to the dictionary
-once; the checks, the fold and the pass-through all read that join.  Checks
-that are known only after averaging (overflow, key collisions) read the
-means, which are materialised once in the shared checkpoint folder so the
-verdicts and the packed rows do not recompute them.
+All datasets share one plan.  One pass over the sheet rows, joined to the
+dictionary, yields headers, checks and means (see ``tally``), which are
+stored in the shared checkpoint folder; a narrow one counts repeated ids,
+and a last one fetches the rows that the dictionary lacks, of accepted
+datasets only.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.config import ALL_REASONS, DEFAULT, Settings
+from sheetfold.functions.cells import id_key
 from sheetfold.operators.fold import attach_plans, fold_planned
-from sheetfold.operators.headers import header_problems, plan_table, rewrite_header
+from sheetfold.operators.headers import header_problems, header_summary, plan_table, rewrite_header
 from sheetfold.operators.mapping import dictionary_index, repair_dictionary, spelling_ranks
 from sheetfold.operators.pack import (
     CategoryIndex,
@@ -32,9 +33,10 @@ from sheetfold.operators.pack import (
     pack_categories,
     read_categories,
 )
-from sheetfold.operators.quality import check_values, flag_rows, pre_check_stats
+from sheetfold.operators.quality import check_values, flag_rows
 from sheetfold.plans.joins import broadcast_if_small, keep
-from sheetfold.sources.files import write_results
+from sheetfold.plans.tally import dataset_stats, folded_means, tally
+from sheetfold.sources.files import DATASET, write_by_dataset, write_results
 
 
 @dataclass
@@ -42,50 +44,56 @@ class Staged:
     """Intermediate tables shared by the result, the verdicts and the reports."""
 
     flagged: DataFrame
-    stats: DataFrame
+    headers: DataFrame
     plans: DataFrame
     means: DataFrame
     index: CategoryIndex
+    # Header ids that the dictionary lists, in lower case.
+    listed: list[str]
 
 
 def result_columns(settings: Settings = DEFAULT) -> list[str]:
     return ["source", settings.key_column] + settings.value_columns + ["row_kind"]
 
 
-def stage(
-    sheets: DataFrame,
-    dictionary: DataFrame,
-    index: CategoryIndex,
-    settings: Settings = DEFAULT,
-    null_as_zero: bool = False,
-    materialise: bool = False,
-) -> Staged:
-    """Join rows to the dictionary, plan each dataset, fold and average.
-
-    ``dictionary`` is a ``dictionary_index`` (one row per id).  Only data
-    rows of datasets with exactly one labelled header are folded; only rows
-    with a name are averaged.
-    """
+def _looked_up(sheets: DataFrame, dictionary: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The rows joined to the dictionary, the spellings of its names, and the header ids that it lists."""
     spellings = spelling_ranks(dictionary)
-    if materialise:
-        spellings = keep(spellings)
     flagged = flag_rows(sheets, dictionary.join(spellings.select("name", "spelling"), "name", "left"), settings)
-    stats = pre_check_stats(flagged, settings)
-    if materialise:
-        stats = keep(stats)
+    listed = dictionary.filter(F.col("id_key").isin([h.lower() for h in settings.header_ids])).select("id_key")
+    return flagged, spellings, [r["id_key"] for r in listed.collect()]
+
+
+def stage_checked(sheets: DataFrame, dictionary: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT) -> Staged:
+    """Checks, plans and means of all datasets from one pass; the means hold for datasets that pass the checks.
+
+    ``dictionary`` is a ``dictionary_index`` (one row per id).
+    """
+    flagged, spellings, listed = _looked_up(sheets, dictionary, settings)
+    tallied = tally(flagged, settings).checkpoint(eager=True)
+    stats = keep(dataset_stats(tallied, sheets, settings))
     plans = plan_table(stats.select("source", "n_headers", "header"), settings)
-    named = flagged.filter(~F.col("is_header") & F.col("name").isNotNull()).select(
-        "source", settings.key_column, *settings.value_columns, "name", "spelling"
-    )
-    folded = fold_planned(attach_plans(named, plans, settings), settings, null_as_zero)
-    means = mean_by_key(folded, settings, spellings)
-    if materialise:
-        means = means.checkpoint(eager=True)
-    return Staged(flagged=flagged, stats=stats, plans=plans, means=means, index=index)
+    means = folded_means(tallied, plans, spellings, settings).checkpoint(eager=True)
+    return Staged(flagged, stats, plans, means, index, listed)
 
 
-def assemble(staged: Staged, settings: Settings = DEFAULT, keep_source_header: bool = True) -> DataFrame:
-    """Result rows of every planned dataset: header, packed and as-is, unmapped.
+def stage_unchecked(sheets: DataFrame, dictionary: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT) -> Staged:
+    """Plans and means of all datasets with one labelled header, also of those that fail checks.
+
+    A row with an empty cell in a family has no sum and is left out of the mean, so rows are folded one by one.
+    """
+    flagged, spellings, listed = _looked_up(sheets, dictionary, settings)
+    headers = header_summary(sheets, settings, all_sources=False)
+    plans = plan_table(headers, settings)
+    named = flagged.filter(F.col("name").isNotNull()).select("source", *settings.value_columns, "name", "spelling")
+    folded = fold_planned(attach_plans(named, plans, settings), settings, settings.null_as_zero)
+    return Staged(flagged, headers, plans, mean_by_key(folded, settings, spellings), index, listed)
+
+
+def assemble(
+    staged: Staged, settings: Settings = DEFAULT, keep_source_header: bool = True, only: DataFrame | None = None
+) -> DataFrame:
+    """Result rows of every planned dataset, or those in ``only``: header, packed and as-is, unmapped.
 
     Repeats are kept.  With ``keep_source_header`` the input header row is
     carried with the unmapped rows when the dictionary lacks it, as the
@@ -93,20 +101,19 @@ def assemble(staged: Staged, settings: Settings = DEFAULT, keep_source_header: b
     """
     cols = result_columns(settings)
     key = settings.key_column
-    header = rewrite_header(staged.plans, settings).withColumn("row_kind", F.lit("header"))
+    plans = staged.plans.select("source", "header_id", "plan")
+    wanted = broadcast_if_small(plans.select("source") if only is None else plans.join(only, "source", "left_semi").select("source"))
+    header = rewrite_header(plans, settings).withColumn("row_kind", F.lit("header"))
     packed = (
-        pack_categories(staged.means, staged.index, settings)
+        pack_categories(staged.means.join(wanted, "source", "left_semi"), staged.index, settings)
         .withColumnRenamed("key", key)
         .withColumnRenamed("kind", "row_kind")
     )
-    unmapped = staged.flagged.filter(~F.col("mapped"))
-    if not keep_source_header:
-        unmapped = unmapped.filter(~F.col("is_header"))
-    planned = staged.plans.select("source")
-    unmapped = unmapped.join(broadcast_if_small(planned), "source", "left_semi").withColumn(
-        "row_kind", F.lit("unmapped")
-    )
-    return header.select(*cols).unionByName(packed.select(*cols)).unionByName(unmapped.select(*cols))
+    carried = ~id_key(F.col(key)).isin(staged.listed) if keep_source_header else F.lit(False)
+    unmapped = staged.flagged.filter(F.when(F.col("is_header"), carried).otherwise(~F.col("mapped")))
+    parts = [header.select(*cols), unmapped.withColumn("row_kind", F.lit("unmapped")).select(*cols)]
+    header, unmapped = (part.join(wanted, "source", "left_semi") for part in parts)
+    return header.unionByName(packed.select(*cols)).unionByName(unmapped)
 
 
 def _first_reason(tests: dict[str, Column]) -> Column:
@@ -118,8 +125,8 @@ def _first_reason(tests: dict[str, Column]) -> Column:
     return out
 
 
-def verdicts(staged: Staged, settings: Settings = DEFAULT, null_as_zero: bool = False) -> DataFrame:
-    """One verdict per dataset: accepted, or rejected with the first failing reason.
+def verdicts(staged: Staged, settings: Settings = DEFAULT) -> DataFrame:
+    """One verdict per dataset of ``stage_checked``: accepted, or rejected with the first failing reason.
 
     Reasons in order: null_key, duplicate_key, multiple_headers, negative,
     not_numeric, missing_header, empty_header, duplicate_label,
@@ -139,9 +146,9 @@ def verdicts(staged: Staged, settings: Settings = DEFAULT, null_as_zero: bool =
         .distinct()
         .withColumn("key_collision", F.lit(True))
     )
-    faults = header_problems(staged.stats.select("source", "n_headers", "header"), settings)
+    faults = header_problems(staged.headers.select("source", "n_headers", "header"), settings)
     joined = (
-        staged.stats.join(faults, "source", "left")
+        staged.headers.join(faults, "source", "left")
         .join(per_source, "source", "left")
         .join(clashes, "source", "left")
     )
@@ -158,7 +165,7 @@ def verdicts(staged: Staged, settings: Settings = DEFAULT, null_as_zero: bool =
         "overflow": F.col("overflow"),
         "key_collision": F.col("key_collision"),
     }
-    if not null_as_zero:
+    if not settings.null_as_zero:
         tests["null_family_value"] = F.col("null_family")
     reason = _first_reason(tests)
     return joined.select(
@@ -201,14 +208,12 @@ def consolidate_prepared(
     sheets: DataFrame, repaired: DataFrame, index: CategoryIndex, settings: Settings = DEFAULT
 ) -> Consolidation:
     """``consolidate`` with a dictionary already repaired and checked, and a loaded category list."""
-    staged = stage(sheets, repaired, index, settings, settings.null_as_zero, materialise=True)
-    verdict = keep(verdicts(staged, settings, settings.null_as_zero))
-    accepted = broadcast_if_small(verdict.filter(F.col("status") == "accepted").select("source"))
-    rows = assemble(staged, settings, keep_source_header=settings.keep_source_header)
-    result = rows.join(accepted, "source", "left_semi")
-    mapped_data = staged.flagged.filter(F.col("mapped") & ~F.col("is_header"))
-    bad = check_values(mapped_data.select("source", settings.key_column, *settings.value_columns), settings)
-    named = staged.flagged.filter(~F.col("is_header") & F.col("name").isNotNull()).select("source", "name")
+    staged = stage_checked(sheets, repaired, index, settings)
+    verdict = keep(verdicts(staged, settings))
+    accepted = verdict.filter(F.col("status") == "accepted").select("source")
+    result = assemble(staged, settings, settings.keep_source_header, accepted)
+    bad = check_values(staged.flagged.filter("mapped").select("source", settings.key_column, *settings.value_columns), settings)
+    named = staged.flagged.filter(F.col("name").isNotNull()).select("source", "name")
     unmapped_ids = staged.flagged.filter(~F.col("mapped") & ~F.col("is_header")).select("source", settings.key_column)
     warn_names = category_warnings(named, index, settings).select(
         "source", F.col("name").alias("subject"), F.col("warning")
@@ -243,28 +248,24 @@ def _replace_reports(rows: DataFrame, verdicts: DataFrame, path: str) -> None:
     """
     fillers = verdicts.select("source", F.lit(True).alias("filler"))
     marked = rows.withColumn("filler", F.lit(False)).unionByName(fillers, allowMissingColumns=True)
-    writer = marked.hint("rebalance", "source").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("source").parquet(path)
+    write_by_dataset(marked, path)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a table that ``publish`` wrote beside the results."""
-    return spark.read.parquet(path).filter("not filler").drop("filler")
+    return spark.read.parquet(path).filter("not filler").drop("filler", DATASET)
 
 
 def route_datasets(sheets: DataFrame, key_map: DataFrame, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The verdict of every dataset, including checks known only after averaging."""
     repaired = repair_dictionary(key_map, settings, strict=True)
-    index = read_categories(categories, settings)
-    staged = stage(sheets, repaired, index, settings, settings.null_as_zero)
-    return verdicts(staged, settings, settings.null_as_zero)
+    return verdicts(stage_checked(sheets, repaired, read_categories(categories, settings), settings), settings)
 
 
 def assemble_result(sheets: DataFrame, key_map: DataFrame, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Result rows of every dataset with one labelled header, without checks."""
-    index = read_categories(categories, settings)
-    staged = stage(sheets, dictionary_index(key_map, settings), index, settings)
-    return assemble(staged, settings, keep_source_header=True)
+    dictionary = dictionary_index(key_map, settings)
+    return assemble(stage_unchecked(sheets, dictionary, read_categories(categories, settings), settings), settings)
 
 
 def result_row_counts(result: DataFrame) -> DataFrame:

@@ -53,11 +53,15 @@ def released_caches() -> Iterator[None]:
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows and ``MAX_BROADCAST_BYTES`` bytes, else ``df``.
 
-    Measuring runs the (small) side once; it is cached so that the join reads
-    the measured rows instead of computing them again.
+    Measuring runs the side once; it is cached so that the join reads the
+    measured rows instead of computing them again.  A side that turns out too
+    large gives its cache up at once.
     """
-    cached = keep(df)
+    cached = df.cache()
     texts = [c for c, kind in df.dtypes if kind == "string"]
     width = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in texts), F.lit(8 * len(df.columns)))
     rows, size = cached.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(width)).first()
-    return F.broadcast(cached) if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES else cached
+    if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(keep(cached))
+    cached.unpersist()
+    return df

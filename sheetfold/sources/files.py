@@ -13,6 +13,12 @@ from sheetfold.functions.cells import ends_with_any
 from sheetfold.sources.tables import sheet_schema
 
 
+# Partition column of tables stored by dataset.
+DATASET = "dataset"
+# Names of datasets, of at most some hundred bytes, that a filter lists.
+LISTED_DATASETS = 100_000
+
+
 class WorkDirError(RuntimeError):
     """No shared folder is configured for intermediate tables."""
 
@@ -56,19 +62,46 @@ def scan_datasets(
         reader = reader.option(k, v)
     df = reader.load(path)
     cols = [settings.key_column] + settings.value_columns
-    return df.select(F.col("_metadata.file_name").alias("source"), *cols)
+    # Spark gives the name as in a URL, where a plus sign stands for itself.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return df.select(name.alias("source"), *cols)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def scan_partitioned_datasets(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Read sheets stored partitioned by ``source``; accepted endings only.
+def write_by_dataset(df: DataFrame, path: str) -> None:
+    """Write rows in one folder per dataset, replacing earlier rows of the datasets in ``df`` only.
 
-    The ending test is on the partition column, so whole folders of other
-    datasets are pruned before any file is read.
+    Dynamic partition overwrite keeps every other dataset.  The rebalance
+    hint lets adaptive execution split a dominant dataset over several
+    writers and merge small ones, instead of one task each.  The folders are
+    named by a copy of the name, so that ``source`` comes back exactly, also
+    when it is empty.
     """
-    schema = sheet_schema(settings, with_source=False).add(T.StructField("source", T.StringType()))
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    cols = ["source", settings.key_column] + settings.value_columns
-    return accepted_datasets(df.select(*cols), settings)
+    writer = df.withColumn(DATASET, F.col("source")).hint("rebalance", DATASET).write.partitionBy(DATASET)
+    # Moving each folder into place takes time, which a new table does not need.
+    if path_exists(df.sparkSession, path):
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def read_by_dataset(spark: SparkSession, path: str, schema: T.StructType, only: DataFrame | None = None) -> DataFrame:
+    """The rows that ``write_by_dataset`` wrote; with ``only`` those of its ``source`` names.
+
+    Up to ``LISTED_DATASETS`` names become a filter on the folders, so that
+    no file of another dataset is opened; more are joined with the rows.
+    """
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(DATASET, T.StringType())])).parquet(path)
+    if only is not None:
+        names = [r["source"] for r in only.select("source").limit(LISTED_DATASETS + 1).collect()]
+        if len(names) <= LISTED_DATASETS:
+            rows = rows.filter(F.col(DATASET).isin(names))
+        rows = rows.join(only.select("source"), "source", "left_semi")
+    return rows.select(*schema.names)
 
 
 def category_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -112,25 +145,6 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def write_results(df: DataFrame, path: str, settings: Settings = DEFAULT) -> None:
-    """Write result rows partitioned by dataset, replacing only the datasets written.
-
-    Dynamic partition overwrite keeps every dataset that is not in ``df``.
-    The rebalance hint lets adaptive execution split a dominant dataset
-    over several writers and merge small ones, instead of one task each.
-    """
-    cols = ["source", settings.key_column] + settings.value_columns
-    extra = [c for c in df.columns if c not in cols]
-    (
-        df.select(*cols, *extra)
-        .hint("rebalance", "source")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
-
-
-def read_results(spark: SparkSession, path: str, settings: Settings = DEFAULT) -> DataFrame:
-    df = spark.read.parquet(path)
+    """Write result rows, one table per dataset, replacing only the datasets written."""
     cols = ["source", settings.key_column] + settings.value_columns
-    return df.select(*cols, *[c for c in df.columns if c not in cols])
+    write_by_dataset(df.select(*cols, *[c for c in df.columns if c not in cols]), path)

@@ -26,8 +26,9 @@ from sheetfold.operators.mapping import dictionary_index, repair_dictionary
 from sheetfold.operators.pack import CategoryIndex, read_categories
 from sheetfold.operators.quality import check_values, flag_rows, pre_check_reason, pre_check_stats, verdict_columns
 from sheetfold.plans import consolidate as plan
-from sheetfold.plans.joins import broadcast_if_small, released_caches
-from sheetfold.sources.files import write_results
+from sheetfold.plans.joins import broadcast_if_small, keep, released_caches
+from sheetfold.sources.files import path_exists, read_by_dataset, write_results
+from sheetfold.sources.tables import sheet_schema
 
 
 @dataclass(frozen=True)
@@ -38,12 +39,6 @@ class StreamPaths:
     output: str
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -132,9 +127,14 @@ VERDICT_SCHEMA = T.StructType(
 )
 
 
+def _landed(batch: DataFrame, settings: Settings) -> DataFrame:
+    """The accepted names among a micro-batch's deliveries, each once."""
+    return batch.filter(ends_with_any(F.col("source"), settings.accepted_suffixes)).select("source").distinct()
+
+
 def start_screening(
     inbox: DataFrame,
-    sheets: DataFrame,
+    sheets: str,
     key_map: DataFrame,
     paths: StreamPaths,
     settings: Settings = DEFAULT,
@@ -142,33 +142,34 @@ def start_screening(
 ) -> StreamingQuery:
     """Give each newly landed dataset its pre-processing verdict, once.
 
-    ``inbox`` is a stream of deliveries; a delivery's rows are the
-    ``sheets`` rows of its name.  Names already screened in an earlier
-    micro-batch are skipped; the bad cells of screened datasets go to a
-    quarantine folder beside the verdicts.
+    ``inbox`` is a stream of deliveries; their rows lie in the folder
+    ``sheets``, stored by dataset, of which only the landed datasets are
+    read.  Names already screened in an earlier micro-batch are skipped.
+    Beside the verdicts, all rows of rejected datasets are set aside with
+    the reason (``rejected``), and bad cells are listed (``quarantine``).
     """
     index = dictionary_index(key_map, settings)
     verdict_dir = f"{paths.output}/verdicts"
-    spark = sheets.sparkSession
+    spark = inbox.sparkSession
 
     def screen(batch: DataFrame, epoch: int) -> None:
         with released_caches():
             screen_batch(batch, epoch)
 
     def screen_batch(batch: DataFrame, epoch: int) -> None:
-        names = batch.filter(ends_with_any(F.col("source"), settings.accepted_suffixes)).select("source").distinct()
         earlier = _read_epochs(spark, verdict_dir, VERDICT_SCHEMA).filter(F.col("epoch") < epoch)
-        earlier = earlier.select("source")
-        names = broadcast_if_small(names.join(earlier, "source", "left_anti"))
-        rows = sheets.join(names, "source", "left_semi")
+        names = broadcast_if_small(_landed(batch, settings).join(earlier, "source", "left_anti"))
+        rows = read_by_dataset(spark, sheets, sheet_schema(settings), names)
         flagged = flag_rows(rows, index, settings)
         stats = pre_check_stats(flagged, settings)
-        verdicts = stats.select("source", *verdict_columns(pre_check_reason(stats)))
-        verdicts.write.mode("overwrite").parquet(f"{verdict_dir}/epoch={epoch}")
+        verdicts = keep(stats.select("source", *verdict_columns(pre_check_reason(stats))))
+        rejected = broadcast_if_small(verdicts.filter("status = 'rejected'").select("source", "reason"))
+        rows.join(rejected, "source").write.mode("overwrite").parquet(f"{paths.output}/rejected/epoch={epoch}")
         mapped = flagged.filter(F.col("mapped") & ~F.col("is_header")).select(
             "source", settings.key_column, *settings.value_columns
         )
         check_values(mapped, settings).write.mode("overwrite").parquet(f"{paths.output}/quarantine/epoch={epoch}")
+        verdicts.write.mode("overwrite").parquet(f"{verdict_dir}/epoch={epoch}")
 
     writer = inbox.select("source").writeStream.foreachBatch(screen)
     return _run(writer, paths, "screening", wait)
@@ -232,7 +233,7 @@ def prepare(key_map: DataFrame, categories: DataFrame, settings: Settings = DEFA
 
 def start_consolidation(
     inbox: DataFrame,
-    sheets: DataFrame,
+    sheets: str,
     prepared: Prepared,
     paths: StreamPaths,
     settings: Settings = DEFAULT,
@@ -244,21 +245,22 @@ def start_consolidation(
     results of accepted datasets are written partitioned by dataset
     (replacing only those datasets), and verdicts and bad cells are written
     for the epoch.  A landed name without rows is rejected as
-    missing_header.
+    missing_header.  ``sheets`` is the folder of sheet rows stored by
+    dataset; only the landed datasets are read, so a run costs what has
+    arrived, however much lies there.
     """
-    spark = sheets.sparkSession
+    spark = inbox.sparkSession
 
     def apply(batch: DataFrame, epoch: int) -> None:
         with released_caches():
             consolidate_batch(batch, epoch)
 
     def consolidate_batch(batch: DataFrame, epoch: int) -> None:
-        names = batch.filter(ends_with_any(F.col("source"), settings.accepted_suffixes)).select("source").distinct()
-        names = broadcast_if_small(names)
-        rows = sheets.join(names, "source", "left_semi")
+        names = broadcast_if_small(_landed(batch, settings))
+        rows = read_by_dataset(spark, sheets, sheet_schema(settings), names)
         run = plan.consolidate_prepared(rows, prepared.dictionary, prepared.index, settings)
         write_results(run.result, f"{paths.output}/results", settings)
-        empty = names.join(rows.select("source").distinct(), "source", "left_anti").select(
+        empty = names.join(run.verdicts, "source", "left_anti").select(
             "source", F.lit("rejected").alias("status"), F.lit("missing_header").alias("reason")
         )
         run.verdicts.unionByName(empty).write.mode("overwrite").parquet(f"{paths.output}/verdicts/epoch={epoch}")
@@ -276,9 +278,3 @@ def published(spark: SparkSession, paths: StreamPaths, settings: Settings = DEFA
         schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
         return spark.createDataFrame([], schema)
     return spark.read.parquet(target).select(*cols)
-
-
-def latest_verdicts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    epochs = _read_epochs(spark, f"{paths.output}/verdicts", VERDICT_SCHEMA)
-    last = epochs.groupBy("source").agg(F.max_by(F.struct("status", "reason"), "epoch").alias("v"))
-    return last.select("source", "v.status", "v.reason")

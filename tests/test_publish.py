@@ -24,11 +24,13 @@ def test_corrected_dataset_replaces_its_rejection(spark, tmp_path):
     assert {r["source"] for r in spark.read.parquet(f"{out}/results").collect()} == {"a.mdb"}
 
 
-def test_stored_results_change_only_for_accepted_datasets(spark):
+def test_stored_results_change_only_for_accepted_datasets(spark, tmp_path):
     folder = str(data_root() / "sf0.001")
+    lines = jobs.tables.category_slots(spark, folder).orderBy("slot").collect()
+    (tmp_path / "categories.txt").write_text("".join(f"{r['category']}\n" for r in lines))
     accepted = {r["source"] for r in jobs.route_datasets(spark, folder).filter("status = 'accepted'").collect()}
     accepted = {s for s in accepted if s.endswith((".mdb", ".accdb"))}
     new = [tuple(r) for r in jobs.assemble_result(spark, folder).drop("row_kind").collect() if r["source"] in accepted]
     old = [tuple(r) for r in jobs.tables.stored_rows(spark, folder).collect() if r["source"] not in accepted]
     assert new and old
-    assert Counter(map(tuple, jobs.publish_results(spark, folder).collect())) == Counter(new + old)
+    assert Counter(map(tuple, jobs.publish_results(spark, folder, str(tmp_path / "categories.txt")).collect())) == Counter(new + old)
