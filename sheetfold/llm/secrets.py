@@ -203,7 +203,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     Rows, columns and texts without secrets stay as they are.  Secrets that
     overlap are replaced together.
     """
-    found = find_secrets(docs.withColumn("_spans", F.lit(None)))
+    # The rows travel as one column, so that none of theirs can meet what the search adds.
+    found = find_secrets(docs.select(F.struct("*").alias("row"), "text"))
 
     def step(state: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), state["at"] + 1, s["start"] - state["at"])
@@ -215,7 +216,8 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         "spans", start, step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length(F.col("text"))))
     )
     hit = F.size("spans") > 0
-    out = found.withColumn("_masked", F.when(hit, masked).otherwise(F.col("text")))
+    found = found.select("row", hit.alias("hit"), F.when(hit, masked).otherwise(F.col("text")).alias("text"))
+    values = {c: F.col("row").getField(c) for c in docs.columns} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(hit, F.char_length("_masked").cast("long")).otherwise(F.col("n_chars")))
-    return out.withColumn("text", F.col("_masked")).select(*docs.columns)
+        values["n_chars"] = F.when(F.col("hit"), F.char_length("text").cast("long")).otherwise(values["n_chars"])
+    return found.select(*(values[c].alias(c) for c in docs.columns))

@@ -96,6 +96,12 @@ def test_secrets(spark):
     assert masked[2] is None and masked[4] == "plain prose only"
 
 
+def test_masking_keeps_columns_of_any_name(spark):
+    # A made-up password.
+    docs = spark.createDataFrame([(1, "password = hunter2hunter2", "kept", 25, "x")], "doc_id long, text string, spans string, n_chars int, row string")
+    assert [tuple(r) for r in secrets.mask_secrets(docs).collect()] == [(1, "[secret]", "kept", 8, "x")]
+
+
 def test_random_keys_of_small_alphabets(spark):
     # Random strings made for this test only.
     rng = random.Random(11)
