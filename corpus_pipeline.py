@@ -46,8 +46,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the table ``documents``; each result is written to the shared folder and read back."""
+    """All stages over the table ``documents``; each result is written to the shared folder and read back.
+
+    Spark reads files in no fixed order, so the result is sorted by training time once more.
+    """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus-{name.replace(' ', '-')}")
-    return docs
+    return docs.orderBy("time", "doc_id")
