@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +42,10 @@ def common_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, n
 
     The arguments are cumulative lengths in bytes.
     """
-    at_a = dict(zip(ends_a.tolist(), range(1, len(ends_a) + 1), strict=True))
     at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
-    common = sorted(at_a.keys() & at_b.keys())
-    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+    # Each end of the first list is looked up among the second's, in order; 0 where there is none.
+    found = np.fromiter(map(at_b.get, ends_a.tolist(), repeat(0)), np.int64, len(ends_a))
+    return np.flatnonzero(found) + 1, found[found > 0]
 
 
 def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +53,10 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
 
     What two tokens share lies between two successive ends, of whichever list, and no other pair shares it.
     """
-    ends = np.union1d(ends_a, ends_b)
-    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
+    marks = np.zeros((2, 1 + max(ends_a.max(initial=0), ends_b.max(initial=0))), np.int32)
+    marks[0, ends_a] = marks[1, ends_b] = 1
+    ends = np.flatnonzero(marks[0] | marks[1])
+    return tuple((np.cumsum(m) - m)[ends] for m in marks)
 
 
 class Ragged:
@@ -207,7 +209,9 @@ def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast, frequent: Broad
         found, n = Aligned(_chunks(shared), batch.column("text").to_pylist()), batch.num_rows
         # A last key that no link has, so that every search ends in the list.
         known = np.append(found.key(a.astype(np.int64), b), np.iinfo(np.int64).max)
-        at = np.searchsorted(known, found.links)
+        # Few pairs are different, so each is searched for once.
+        links, place = np.unique(found.links, return_inverse=True)
+        at = np.searchsorted(known, links)[place]
         hit = known[at] == found.links
         sums = [np.zeros(n, np.int64), np.zeros(n, np.int64)]
         for total, values in zip(sums, (best, docs), strict=True):
