@@ -5,18 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.sources.files import new_work_dir
+from sheetfold.sources.files import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared root and return the table read back.
-
-    This runs the plan once, cuts its lineage, and leaves the rows where every
-    executor finds them after another one is lost.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["id_and_text", "stored"]
 
 
 def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -34,3 +34,15 @@ def test_stored_results_change_only_for_accepted_datasets(spark, tmp_path):
     old = [tuple(r) for r in jobs.tables.stored_rows(spark, folder).collect() if r["source"] not in accepted]
     assert new and old
     assert Counter(map(tuple, jobs.publish_results(spark, folder, str(tmp_path / "categories.txt")).collect())) == Counter(new + old)
+
+
+def test_reports_take_one_folder_a_run(spark, tmp_path):
+    out = tmp_path / "published"
+    for _ in range(2):
+        parts = [frames(spark, rows=ROWS, source=f"{k}.mdb") for k in range(3)]
+        sheets = parts[0][0].union(parts[1][0]).union(parts[2][0])
+        publish(consolidate(sheets, *parts[0][1:]), sheets, str(out))
+    for report in ("verdicts", "rejected", "quarantine", "warnings"):
+        assert {p.name for p in (out / report).iterdir() if p.is_dir()} == {"run=1", "run=2"}
+    assert read_reports(spark, f"{out}/verdicts").count() == 3
+    assert {p.name for p in (out / "results").iterdir() if p.is_dir()} == {f"dataset={k}.mdb" for k in range(3)}

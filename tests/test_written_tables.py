@@ -97,3 +97,21 @@ def test_results_are_replaced_by_dataset(spark, tmp_path):
         files.write_results(second, path)
         expected = Counter(sheet(("a", "x", "9"), ("", "y", "2"), ("7", "z", "3"), ("c", None, "4")))
         assert rows_of(files.read_by_dataset(spark, path, first.schema)) == expected
+
+
+def test_sorted_table_gives_wanted_datasets(spark, tmp_path):
+    path = str(tmp_path / "sheets")
+    rows = spark.createDataFrame(sheet(("a", "x", "1"), ("a", "x", "1"), ("", "y", "2"), ("7", None, "3")), SHEET)
+    files.write_sorted(rows, path)
+    assert rows_of(files.read_by_dataset(spark, path, rows.schema)) == rows_of(rows)
+    only = spark.createDataFrame([("a",), ("",), ("none",)], "source string")
+    wanted = Counter(sheet(("a", "x", "1"), ("a", "x", "1"), ("", "y", "2")))
+    assert rows_of(files.read_by_dataset(spark, path, rows.schema, only)) == wanted
+    assert not [p for p in (tmp_path / "sheets").iterdir() if p.is_dir()]
+
+
+def test_scan_that_fills_most_cores_is_not_shuffled(spark):
+    cores = spark.sparkContext.defaultParallelism
+    busy = spark.range(0, 100, 1, max(1, cores - 1))
+    assert tables.spread(busy) is busy
+    assert tables.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
