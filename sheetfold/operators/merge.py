@@ -15,6 +15,7 @@ from sheetfold.config import DEFAULT, Settings
 from sheetfold.functions.cells import id_key
 from sheetfold.plans.joins import broadcast_if_small
 from sheetfold.plans.ordering import with_prior_max
+from sheetfold.sources.files import stored as written
 
 
 def _keyed(df: DataFrame, settings: Settings) -> DataFrame:
@@ -191,7 +192,7 @@ def late_batch_rows(batch: DataFrame) -> DataFrame:
 
 
 def _fingerprints(df: DataFrame, side: str, settings: Settings) -> DataFrame:
-    """Per key (non-NULL id): row count and an order-free fingerprint of its value rows.
+    """Per key: row count and an order-free fingerprint of its value rows; rows without id share a NULL ``id_lower``.
 
     Each row hashes its value cells together with their NULL flags (so a
     NULL never looks like a shifted value); the hash is summed as two 32-bit
@@ -202,15 +203,10 @@ def _fingerprints(df: DataFrame, side: str, settings: Settings) -> DataFrame:
     h = F.xxhash64(*values, *[v.isNull() for v in values])
     low = h.bitwiseAND(F.lit(0xFFFFFFFF))
     high = F.shiftrightunsigned(h, 32)
-    return (
-        _keyed(df, settings)
-        .filter(F.col("id_lower").isNotNull())
-        .groupBy("source", "id_lower")
-        .agg(
-            F.count(F.lit(1)).alias(f"n_{side}"),
-            F.sum(low).alias(f"lo_{side}"),
-            F.sum(high).alias(f"hi_{side}"),
-        )
+    return _keyed(df, settings).groupBy("source", "id_lower").agg(
+        F.count(F.lit(1)).alias(f"n_{side}"),
+        F.sum(low).alias(f"lo_{side}"),
+        F.sum(high).alias(f"hi_{side}"),
     )
 
 
@@ -223,12 +219,16 @@ def publish_changes(stored: DataFrame, result: DataFrame, settings: Settings = D
     both have it with different rows (compared as multisets by fingerprint),
     else ``unchanged``.  Columns: source, n_added, n_dropped, n_changed,
     n_unchanged.
+
+    The fingerprints of ``result`` are written to a shared folder, so that
+    its plan runs once although its datasets are needed first.
     """
     cols = sheet_columns(settings)
-    sources = broadcast_if_small(result.select("source").distinct())
+    after = written(_fingerprints(result.select(*cols), "new", settings), "fingerprints")
+    sources = broadcast_if_small(after.select("source").distinct())
     before = _fingerprints(stored.select(*cols).join(sources, "source", "left_semi"), "old", settings)
-    after = _fingerprints(result.select(*cols), "new", settings)
-    both = after.join(before, ["source", "id_lower"], "full")
+    has_id = F.col("id_lower").isNotNull()
+    both = after.filter(has_id).join(before.filter(has_id), ["source", "id_lower"], "full")
     same = (
         (F.col("n_old") == F.col("n_new")) & (F.col("lo_old") == F.col("lo_new")) & (F.col("hi_old") == F.col("hi_new"))
     )
