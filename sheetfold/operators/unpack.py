@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sheetfold.config import DEFAULT, Settings
 
 # Empty, or 0 to 32767 without sign, spaces or leading zeros.
-PACKED_PART = r"\A(0|[1-9][0-9]{0,3}|[12][0-9]{4}|3[01][0-9]{3}|32[0-6][0-9]{2}|327[0-5][0-9]|3276[0-7])?\z"
+PACKED_PART = "(?:0|[1-9][0-9]{0,3}|[12][0-9]{4}|3[01][0-9]{3}|32[0-6][0-9]{2}|327[0-5][0-9]|3276[0-7])?"
 
 
 def category_lines(categories: DataFrame) -> list[str | None]:
@@ -24,10 +24,14 @@ def category_lines(categories: DataFrame) -> list[str | None]:
 
 
 def _packed_parts(cell: Column, n_lines: int, settings: Settings) -> Column:
-    """The parts of a packed cell; NULL for every other cell."""
-    parts = F.split(cell, settings.separator, -1)
-    fits = (F.size(parts) == n_lines) & F.forall(parts, lambda p: p.rlike(PACKED_PART))
-    return F.when(fits, parts)
+    """The parts of a packed cell; NULL for every other cell.
+
+    One pattern for the whole cell tells, so that only packed cells are split.
+    """
+    if not n_lines:
+        return F.lit(None).cast("array<string>")
+    fits = cell.rlike(rf"\A{PACKED_PART}(?:{settings.separator}{PACKED_PART}){{{n_lines - 1}}}\z")
+    return F.when(fits, F.split(cell, settings.separator, -1))
 
 
 def _cells(stored: DataFrame, n_lines: int, settings: Settings) -> DataFrame:
@@ -37,16 +41,24 @@ def _cells(stored: DataFrame, n_lines: int, settings: Settings) -> DataFrame:
     return rows.withColumn("parts", _packed_parts(F.col("cell"), n_lines, settings))
 
 
-def unpack_results(stored: DataFrame, categories: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def unpack_results(
+    stored: DataFrame, categories: DataFrame, settings: Settings = DEFAULT, places: list[int] | None = None
+) -> DataFrame:
     """One row per non-empty part of a packed cell: source, id, measure, slot, category and value.
 
-    The first part belongs to the lowest slot.  Nothing is shuffled.
+    The first part belongs to the lowest slot.  Nothing is shuffled.  With
+    ``places``, counted from 0, only the parts there are taken out.
     """
     lines = categories.select("slot", "category").orderBy("slot", "category").collect()
     slots = F.from_json(F.lit("[" + ",".join(str(r["slot"]) for r in lines) + "]"), "array<int>")
     names = F.array(*(F.lit(r["category"]).cast("string") for r in lines))
     packed = _cells(stored, len(lines), settings).filter(F.col("parts").isNotNull())
-    values = packed.select("source", settings.key_column, "measure", F.posexplode("parts").alias("place", "part"))
+    if places is None:
+        values = packed.select("source", settings.key_column, "measure", F.posexplode("parts").alias("place", "part"))
+    else:
+        wanted = F.array(*map(F.lit, places)).cast("array<int>")
+        values = packed.select("source", settings.key_column, "measure", "parts", F.explode(wanted).alias("place"))
+        values = values.withColumn("part", F.get("parts", F.col("place")))
     return values.filter("part <> ''").select(
         "source",
         settings.key_column,
@@ -84,20 +96,25 @@ def relayout_results(stored: DataFrame, old: DataFrame, new: DataFrame, settings
     lines = category_lines(old)
     moves = F.array(*(F.lit(m).cast("int") for m in _moves(lines, category_lines(new))))
 
+    # The parts are columns, as an expression within ``transform`` is computed again for every line.
+    split = stored.select(
+        "source", settings.key_column, *settings.value_columns,
+        *(_packed_parts(F.col(c), len(lines), settings).alias(f"parts_{c}") for c in settings.value_columns),
+    )
+
     def moved(name: str) -> Column:
-        parts = _packed_parts(F.col(name), len(lines), settings)
+        parts = F.col(f"parts_{name}")
         placed = F.transform(moves, lambda m: F.coalesce(F.get(parts, m), F.lit("")))
         return F.when(parts.isNotNull(), F.array_join(placed, settings.separator)).otherwise(F.col(name)).alias(name)
 
-    return stored.select("source", settings.key_column, *(moved(c) for c in settings.value_columns))
+    return split.select("source", settings.key_column, *(moved(c) for c in settings.value_columns))
 
 
 def dropped_values(stored: DataFrame, old: DataFrame, new: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The stored values that ``relayout_results`` loses, in the form of ``unpack_results``."""
-    lines = old.select("slot", "category").orderBy("slot", "category").collect()
-    taken = set(_moves([r["category"] for r in lines], category_lines(new)))
-    lost = [r["slot"] for place, r in enumerate(lines) if place not in taken]
-    return unpack_results(stored, old, settings).filter(F.col("slot").isin(lost))
+    lines = category_lines(old)
+    taken = set(_moves(lines, category_lines(new)))
+    return unpack_results(stored, old, settings, [place for place in range(len(lines)) if place not in taken])
 
 
 def write_relayout(stored: DataFrame, old: DataFrame, new: DataFrame, path: str, settings: Settings = DEFAULT) -> DataFrame:

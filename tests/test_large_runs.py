@@ -1,8 +1,8 @@
-"""Whole runs go over their rows once."""
+"""Whole runs go over their rows once, and small lists are taken out of them directly."""
 
 from __future__ import annotations
 
-from sheetfold.operators import merge
+from sheetfold.operators import merge, unpack
 from sheetfold.plans.consolidate import consolidate
 from test_consolidate import frames
 
@@ -29,3 +29,14 @@ def test_unmapped_rows_come_from_the_pass_that_checks(spark, tmp_path):
     run = consolidate(spark.read.parquet(str(tmp_path / "sheets")), key_map, categories)
     assert run.result.filter("row_kind = 'unmapped'").count() > 0
     assert not [f for f in run.result.inputFiles() if f"{tmp_path.name}/sheets" in f]
+
+
+def test_only_dropped_places_are_unpacked(spark):
+    lines = [[(k, c) for k, c in enumerate(x)] for x in ("ABCA", "CAB")]
+    old, new = (spark.createDataFrame(x, "slot int, category string") for x in lines)
+    stored = spark.createDataFrame([("a", "k", "1_2__4", "5", None, "_2_3_", "1_2_3_04", "x")], "source string, id string, " + ", ".join(f"valeur{k} string" for k in range(1, 7)))
+    lost = unpack.dropped_values(stored, old, new)
+    assert [tuple(r) for r in lost.collect()] == [("a", "k", 1, 3, "A", 4)]
+    assert "posexplode" not in lost._jdf.queryExecution().optimizedPlan().toString()
+    moved = unpack.relayout_results(stored, old, new).first()
+    assert tuple(moved) == ("a", "k", "_1_2", "5", None, "3__2", "1_2_3_04", "x")
