@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetfold.llm.storage import id_and_text, stored
@@ -20,12 +21,17 @@ MARK = 9
 # Byte values for a second, independent hash of the same strings.
 _SECOND_VALUES = mixed(np.arange(1001, 1257, dtype=np.uint64))
 
-ANCHORS = "anchor long, surroundings long, doc_id long, place int"
-SUFFIXES = "suffix long, check long, doc_id long, place int"
+#: Different surroundings of an anchor that one task compares; beyond, the strings around it are spread.
+COMPARED = 10_000
 
+ANCHORS = "anchor long, surroundings long, doc_id long, place int, copy boolean"
+AROUND = "anchor long, doc_id long, place int, around binary"
+STRINGS = "string long, check long, doc_id long, place int"
+SPANS = "doc_id long, low int, high int"
 
-def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where a text's anchors are, their hashes, and which anchor each string of ``length`` bytes has.
+
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the anchors of a text's strings of ``length`` bytes are, and their hashes.
 
     A string's anchor is ``GRAM`` bytes inside it, at a distance from its start that only its own bytes decide:
     the distance of the mark with the smallest hash, modulo the number of places an anchor
@@ -42,58 +48,127 @@ def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     starts = np.arange(len(data) - length + 1)
     least = np.minimum(least[: len(starts)], least[span - width :])
     marks = (low - (least & low)).astype(np.int64)
-    chosen = starts + (marks - starts) % (length - GRAM + 1)
-    places = np.unique(chosen)
-    return places, span_hashes(prefixes, places, places + GRAM), chosen
+    places = np.unique(starts + (marks - starts) % (length - GRAM + 1))
+    return places, span_hashes(prefixes, places, places + GRAM)
 
 
-def _bounds(places: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _bounds(places: np.ndarray, size: int | np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The bytes that the strings of an anchor can cover, from the first string's start to the last one's end."""
     return np.maximum(places - (length - GRAM), 0), np.minimum(places + length, size)
 
 
-def _texts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
-    """Every text of at least ``length`` bytes, with its batch and row."""
-    for batch in batches:
-        data, offsets = text_bytes(batch.column("text"))
-        for k in np.flatnonzero(np.diff(offsets) >= length):
-            yield batch, int(k), data[offsets[k] : offsets[k + 1]]
-
-
-def _record(columns: list[list[np.ndarray]], names: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in columns], names=[x.split()[0] for x in names.split(", ")])
+def _record(columns: Iterable[np.ndarray | pa.Array], names: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=[x.split()[0] for x in names.split(", ")])
 
 
 def _all_anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchors of all texts, with a hash of all bytes that their strings can cover.
+
+    Copies of surroundings seen nearby need no further comparison.  They get an anchor of their own, so that those of
+    a frequent passage do not gather in one task.
+    """
     for portion in portions(batches):
         columns: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in (np.int64, np.int64, np.int64, np.int32)]
         ids = portion.column("doc_id").to_numpy(zero_copy_only=False)
-        for _, k, data in _texts(iter([portion]), length):
-            places, grams, _ = _anchors(data, length)
+        texts, offsets = text_bytes(portion.column("text"))
+        for k in np.flatnonzero(np.diff(offsets) >= length):
+            data = texts[offsets[k] : offsets[k + 1]]
+            places, grams = _anchors(data, length)
             low, high = _bounds(places, len(data), length)
             around = mixed(span_hashes(prefix_hashes(data), low, high) + (places - low).astype(np.uint64))
             for c, new in zip(columns, (grams.view(np.int64), around.view(np.int64), np.full(len(places), ids[k]), places.astype(np.int32)), strict=True):
                 c.append(new)
-        yield _record(columns, ANCHORS)
-
-
-def _suffixes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The suffixes of each text that begin strings of the anchors at ``places``, cut to ``length`` bytes, as two hashes."""
-    for batch, k, data in _texts(portions(batches), length):
-        wanted = batch.column("places")[k].values.to_numpy()
-        _, _, chosen = _anchors(data, length)
-        at = np.flatnonzero(np.isin(chosen, wanted))
-        hashes = span_hashes(prefix_hashes(data), at, at + length)
-        check = span_hashes(prefix_hashes(data, _SECOND_VALUES), at, at + length)
-        doc = np.full(len(at), batch.column("doc_id")[k].as_py())
-        yield _record([[hashes.view(np.int64)], [check.view(np.int64)], [doc], [at.astype(np.int32)]], SUFFIXES)
+        anchor, around, doc, place = map(np.concatenate, columns)
+        keys = mixed(anchor.view(np.uint64) + mixed(around.view(np.uint64)))
+        order = np.lexsort((place, doc, keys))
+        new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        first = np.repeat(order[new], np.diff(np.append(new, len(order))))
+        copy = np.zeros(len(order), bool)
+        copy[order] = (doc[order] != doc[first]) | (place[order] != place[first])
+        alone = mixed(keys + mixed(doc.view(np.uint64)) + place.astype(np.uint64)).view(np.int64)
+        yield _record([np.where(copy, alone, anchor), around, doc, place, copy], ANCHORS)
+
+
+def _around(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The anchors listed in ``edges``, each with the bytes that its strings can cover."""
+    for batch in portions(batches):
+        data, offsets = text_bytes(batch.column("text"))
+        edges = batch.column("edges")
+        owner = np.repeat(np.arange(len(edges)), edges.value_lengths().to_numpy())
+        anchor, place = edges.flatten().flatten()
+        low, high = _bounds(place.to_numpy(), np.diff(offsets)[owner], length)
+        ends = np.concatenate([[0], np.cumsum(high - low)])
+        around = data[np.arange(ends[-1]) + np.repeat(offsets[owner] + low - ends[:-1], high - low)]
+        around = pa.Array.from_buffers(pa.binary(), len(low), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(around)])
+        yield _record([anchor, batch.column("doc_id").take(pa.array(owner)), place, around], AROUND)
+
+
+@dataclass
+class Strings:
+    """All strings of ``length`` bytes around some anchors: the row and start of each, and its distance from the anchor."""
+
+    rows: pa.RecordBatch
+    length: int
+
+    def __post_init__(self) -> None:
+        self.data, offsets = text_bytes(self.rows.column("around"))
+        counts = np.diff(offsets) - self.length + 1
+        self.row = np.repeat(np.arange(len(counts)), counts)
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.at = offsets[self.row] + nth
+        place = self.rows.column("place").to_numpy()
+        self.distance = np.minimum(place, self.length - GRAM)[self.row] - nth
+        self.start = place[self.row] - self.distance
+
+    def hashes(self, *values: np.ndarray) -> np.ndarray:
+        return span_hashes(prefix_hashes(self.data, *values), self.at, self.at + self.length)
+
+
+def _later(rows: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """What strings cover that also occur around an earlier row; ``rows`` are all of some anchors, in order."""
+    strings = Strings(rows, length)
+    # Equal strings have their anchor at the same distance, so they start in the order of the rows.
+    keys = mixed(strings.hashes() + strings.distance.astype(np.uint64))
+    columns = [rows.column(c).to_numpy() for c in ("anchor", "doc_id", "place")]
+    position = np.cumsum(np.any([np.diff(c, prepend=c[:1]) != 0 for c in columns], axis=0))[strings.row]
+    order = np.argsort(keys, kind="stable")
+    new = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    later = np.zeros(len(keys), bool)
+    later[order] = position[order] > position[order[new]][np.cumsum(new) - 1]
+    # Successive strings make one stretch.
+    found = np.flatnonzero(later)
+    breaks = (np.diff(found) != 1) | (np.diff(strings.row[found]) != 0)
+    first, last = found[np.append(True, breaks)[: len(found)]], found[np.append(breaks, True)[: len(found)]]
+    return _record([columns[1][strings.row[first]], strings.start[first].astype(np.int32), (strings.start[last] + length).astype(np.int32)], SPANS)
+
+
+def _compared(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """``_later`` for rows sorted by anchor; those of the last one wait for the next batch."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        anchors = batch.column("anchor").to_numpy()
+        if not len(anchors):
+            continue
+        cut = int(np.searchsorted(anchors, anchors[-1]))
+        if cut or (waiting and waiting[-1].column("anchor")[-1].as_py() != anchors[-1]):
+            yield _later(pa.concat_batches([*waiting, batch.slice(0, cut)]), length)
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield _later(pa.concat_batches(waiting), length)
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Every string around the anchors, as two hashes."""
+    for batch in batches:
+        strings = Strings(batch, length)
+        hashes = (strings.hashes(*values).view(np.int64) for values in ((), (_SECOND_VALUES,)))
+        yield _record([*hashes, batch.column("doc_id").to_numpy()[strings.row], strings.start.astype(np.int32)], STRINGS)
 
 
-def _earlier_exists(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``first``: whether no row with the same ``keys`` has a smaller position (document, then place)."""
-    position = F.struct("doc_id", "place")
-    smallest = stored(rows.groupBy(*keys).agg(F.min(position).alias("smallest"), F.count(F.lit(1)).alias("times")), "smallest-positions")
-    return rows.join(smallest.filter("times > 1"), keys).withColumn("first", position == F.col("smallest")).drop("smallest", "times")
+def _is_first(*keys: str) -> Column:
+    """Whether no row with the same ``keys`` has a smaller position (document, then place)."""
+    return F.rank().over(Window.partitionBy(*keys).orderBy("doc_id", "place")) == 1
 
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -101,30 +176,27 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a document with a smaller id, or further ahead in the same one.
 
-    In suffix order, a text position's longest earlier match is with the nearest suffix on either side that starts
-    earlier.  For matches of ``length`` bytes the order need only look at so many bytes: suffixes that agree on
-    them form a run, and every member but the one at the smallest position has an earlier match.  Sorting all
-    suffixes would multiply the data, so only those take part that can have a match.  Every string contains
-    an anchor, equal strings the same one; anchors that occur once drop out.  Where all bytes around an anchor
-    occur earlier too, they are covered at once; suffixes are compared only around
-    the first occurrences of different surroundings.
+    Every string contains an anchor, equal strings the same one at the same distance; anchors that occur once drop
+    out.  Where all bytes around an anchor occur earlier too, they are covered at once.  Of different
+    surroundings of an anchor, the first occurrences are brought together with their bytes, and the strings in
+    them compared there.  Sending the strings themselves would multiply the data, so this is done only
+    for anchors with more than ``COMPARED`` different surroundings, which one task could not hold.
     """
-    anchors = docs.mapInArrow(partial(_all_anchors, length=length), ANCHORS)
-    counts = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).filter("times > 1").select("anchor")
-    shared = stored(anchors.join(stored(counts, "repeated-anchors"), "anchor"), "anchors")
+    anchors = docs.mapInArrow(partial(_all_anchors, length=length), ANCHORS).repartition("anchor")
+    anchors = anchors.withColumn("first", ~F.col("copy") & _is_first("anchor", "surroundings"))
+    anchors = anchors.withColumn("kinds", F.count_if("first").over(Window.partitionBy("anchor")))
+    repeated = anchors.filter("not first or kinds > 1").select(F.when(F.col("first"), F.col("anchor")).alias("anchor"), "doc_id", "place", "first", "kinds")
+    shared = stored(repeated, "repeated-anchors")
+    whole = shared.filter("not first").select("doc_id", (F.col("place") - (length - GRAM)).alias("low"), (F.col("place") + length).alias("high"))
 
-    same = ["anchor", "surroundings"]
-    copies = stored(_earlier_exists(shared, same).filter("not first"), "copied-surroundings")
-    whole = copies.select("doc_id", (F.col("place") - (length - GRAM)).alias("low"), (F.col("place") + length).alias("high"))
+    def around(kinds: Column) -> DataFrame:
+        edges = shared.filter(F.col("first") & kinds).groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("edges"))
+        return docs.join(edges, "doc_id").mapInArrow(partial(_around, length=length), AROUND)
 
-    kinds = shared.groupBy(*same).agg(F.min(F.struct("doc_id", "place")).alias("at"))
-    kinds = stored(kinds.select("anchor", "at.doc_id", "at.place"), "different-surroundings")
-    several = stored(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).filter("kinds > 1"), "edges-of-copies")
-    places = kinds.join(several, "anchor").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    suffixes = docs.join(stored(places, "places"), "doc_id").mapInArrow(partial(_suffixes, length=length), SUFFIXES)
-    suffixes = stored(suffixes, "suffixes")
-    later = _earlier_exists(suffixes, ["suffix", "check"]).filter("not first")
-    return whole.union(later.select("doc_id", "place", F.col("place") + length))
+    few = around(F.col("kinds") <= COMPARED).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "place")
+    many = around(F.col("kinds") > COMPARED).mapInArrow(partial(_strings, length=length), STRINGS)
+    many = many.withColumn("first", _is_first("string", "check")).filter("not first")
+    return whole.union(few.mapInArrow(partial(_compared, length=length), SPANS)).union(many.select("doc_id", "place", F.col("place") + length))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +231,6 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     docs = id_and_text(docs)
     placed = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
     spans = repeated_spans(placed, length).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
-    joined = placed.join(stored(spans, "repeated-spans"), "doc_id", "left").select("doc_id", "text", "spans")
+    joined = placed.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
     cut = joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return cut.withColumn("doc_id", F.nullif("doc_id", F.lit((1 << 63) - 1)))

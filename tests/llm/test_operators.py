@@ -125,7 +125,9 @@ def test_allowed_word_excuses_only_its_own_piece(spark):
     assert [masked[2], masked[3]] == texts[2:]
 
 
-def test_repeated_passages(spark, texts):
+@pytest.mark.parametrize("compared", [passages.COMPARED, 2])
+def test_repeated_passages(spark, texts, monkeypatch, compared):
+    monkeypatch.setattr(passages, "COMPARED", compared)
     rows = [(d, t) for d, t in texts if d is not None and not (d == 4 and t is texts[-1][1])]
     seen, want = set(), {}
     for d, t in sorted(rows):
@@ -142,6 +144,15 @@ def test_repeated_passages(spark, texts):
     assert passages.remove_repeats(frame(spark, [(1, None)]).limit(0)).count() == 0
 
 
+def test_repeats_are_found_as_stretches(spark):
+    """Around a changed word, the repeated strings are not sent one by one."""
+    parts = words(random.Random(9), 400).split()
+    changed = [" ".join([*parts[:k], "changed", *parts[k + 1 :]]) for k in range(50, 350, 10)]
+    docs = spark.createDataFrame([*enumerate([" ".join(parts), *changed])], "doc_id long, text string")
+    size = sum(map(len, changed))
+    assert 0 < passages.repeated_spans(docs).count() < size / 20
+
+
 def test_mix_meets_targets(spark, texts):
     mixed = mixing.mix_sources(frame(spark, texts))
     rows = mixed.collect()
