@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +42,10 @@ def common_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, n
 
     The arguments are cumulative lengths in bytes.
     """
-    at_b = dict(zip(ends_b.tolist(), range(1, len(ends_b) + 1), strict=True))
-    # Each end of the first list is looked up among the second's, in order; 0 where there is none.
-    found = np.fromiter(map(at_b.get, ends_a.tolist(), repeat(0)), np.int64, len(ends_a))
+    # The second list's tokens by where they end; 0 where none does.
+    at_b = np.zeros(1 + max(ends_a.max(initial=0), ends_b.max(initial=0)), np.int32)
+    at_b[ends_b] = np.arange(1, len(ends_b) + 1)
+    found = at_b[ends_a]
     return np.flatnonzero(found) + 1, found[found > 0]
 
 
@@ -178,15 +179,15 @@ class Aligned:
     def groups(self) -> tuple[np.ndarray, list[str]]:
         """How many groups each text has, and the groups as text."""
         stops = common_groups(self.ends_a, self.ends_b)
-        names, order, first = [], [], 0
-        for side, (ids, ends, vocabulary) in enumerate(zip((self.a, self.b), stops, (self.chunks.bytes_a, self.chunks.bytes_b), strict=True)):
+        names, first = np.zeros(len(self.a) + len(self.b), np.int64), 0
+        # In each group, A's tokens follow B's of the groups before it, and B's follow A's of this one as well.
+        before = np.append(0, stops[1]), stops[0]
+        for ids, ends, others, vocabulary in zip((self.a, self.b), stops, before, (self.chunks.bytes_a, self.chunks.bytes_b), strict=True):
             last = np.zeros(len(ids), np.int64)
             last[ends - 1] = 1
-            names.append(first + last * len(vocabulary) + ids)
-            order.append(2 * (np.cumsum(last) - last) + side)
+            names[np.arange(len(ids)) + others[np.cumsum(last) - last]] = first + last * len(vocabulary) + ids
             first += 2 * len(vocabulary)
-        turn = np.argsort(np.concatenate(order), kind="stable")
-        words = self.chunks.names[np.concatenate(names)[turn]].tolist()
+        words = self.chunks.names[names].tolist()
         stop = np.cumsum(self.count(self.owners_a) + self.count(self.owners_b)).tolist()
         texts = ["".join(words[a:b])[:-1] for a, b in zip([0, *stop], stop, strict=False)]
         return self.count(self.owners_a[stops[0] - 1]), texts
@@ -213,9 +214,9 @@ def _align(batches: Iterator[pa.RecordBatch], shared: Broadcast, frequent: Broad
         links, place = np.unique(found.links, return_inverse=True)
         at = np.searchsorted(known, links)[place]
         hit = known[at] == found.links
-        sums = [np.zeros(n, np.int64), np.zeros(n, np.int64)]
-        for total, values in zip(sums, (best, docs), strict=True):
-            np.add.at(total, found.owners[hit], values[at[hit]])
+        # Links are in the order of their texts.
+        stops = np.searchsorted(found.owners[hit], np.arange(n + 1))
+        sums = [np.diff(np.append(0, np.cumsum(values[at[hit]], dtype=np.int64))[stops]) for values in (best, docs)]
         owners, ids, times = found.distinct(~hit)
         rare = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (*ids, times)], names=["a", "b", "times"])
         rare = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(n + 1)).astype(np.int32), rare)
