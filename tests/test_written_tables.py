@@ -115,3 +115,13 @@ def test_scan_that_fills_most_cores_is_not_shuffled(spark):
     busy = spark.range(0, 100, 1, max(1, cores - 1))
     assert tables.spread(busy) is busy
     assert tables.spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+
+
+def test_each_dataset_gets_its_rows_file_alone(spark, tmp_path):
+    """Checksum files would double the number of files, and each takes longer to make than a small dataset."""
+    path = tmp_path / "results"
+    files.write_results(spark.createDataFrame(sheet(("a", "k", "1"), ("b", "k", "1")), SHEET), str(path))
+    files.write_results(spark.createDataFrame(sheet(("b", "k", "2")), SHEET), str(path))
+    assert [f.suffix for name in "ab" for f in (path / f"dataset={name}").iterdir()] == [".parquet"] * 2
+    found = files.read_by_dataset(spark, str(path), tables.sheet_schema())
+    assert rows_of(found) == Counter(sheet(("a", "k", "1"), ("b", "k", "2")))
