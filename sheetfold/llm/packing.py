@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
@@ -23,7 +24,7 @@ from sheetfold.llm.words import portions
 
 #: Tokens that a task packs at once; also the memory it needs, at 4 bytes each.
 TOKENS_AT_ONCE = 1 << 23
-#: Runs of characters whose ids a worker remembers; beyond, it starts anew.
+#: Runs of characters, and words, whose ids a worker remembers; beyond, it starts anew.
 REMEMBERED = 1_000_000
 # How the accepted tokenizers cut texts into words; all white space is dropped.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -38,6 +39,19 @@ PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, seq
 Piece = tuple[int, int, int]
 
 
+class PieceIds(dict):
+    """The ids of single words, in lower case, as the bytes of an array: Python's garbage collector skips these."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize, self.letters = tokenizer.model.tokenize, byte_letters()
+
+    def __missing__(self, text: str) -> bytes:
+        # Visible ASCII characters stand for their own bytes.
+        letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+        self[text] = ids = array("I", [t.id for t in self.tokenize(letters)]).tobytes()
+        return ids
+
+
 class WordIds(dict):
     """The ids of texts, looked up by runs between white space; equal to what the tokenizer library gives.
 
@@ -51,33 +65,30 @@ class WordIds(dict):
         if cuts[0].get("pattern") != {"Regex": WORDS} or {"type": "Lowercase"} not in (config["normalizer"] or {}).get("normalizers", []):
             raise ValueError("only tokenizers that lower-case texts and cut them into words without spaces are supported")
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.special = [t["content"] for t in config["added_tokens"]]
-        self.letters = byte_letters()
-        self.pieces: dict[str, list[int]] = {}
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in config["added_tokens"]) or "(?!)").search
+        self.pieces = PieceIds(self.tokenizer)
         self.ids, self.ends = array("I"), array("q", [0])
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def piece(self, text: str) -> list[int]:
-        if text not in self.pieces:
-            tokens = self.tokenizer.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
-            self.pieces[text] = [t.id for t in tokens]
-        return self.pieces[text]
-
     def __missing__(self, run: str) -> int:
-        plain = _PLAIN(run) and not any(s in run for s in self.special)
-        self.ids.extend(chain.from_iterable(map(self.piece, _CUT(run.lower()))) if plain else self.whole(run))
+        if _PLAIN(run) and not self.special(run):
+            for piece in _CUT(run.lower()):
+                self.ids.frombytes(self.pieces[piece])
+        else:
+            self.ids.extend(self.whole(run))
         self.ends.append(len(self.ids))
-        self[run] = len(self.ends) - 2
-        return self[run]
+        self[run] = number = len(self.ends) - 2
+        return number
 
     def encode(self, texts: list[str], last: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each followed by ``last``, and how many each text has."""
         if len(self) > REMEMBERED:
             self.clear()
-            self.pieces.clear()
             self.ids, self.ends = array("I"), array("q", [0])
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
         odd = {k: np.array(self.whole(t), np.uint32) for k, t in enumerate(texts) if _NOT_SPACES(t)}
         runs = [[] if k in odd else t.split() for k, t in enumerate(texts)]
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(runs)), np.int64)
@@ -98,7 +109,10 @@ class WordIds(dict):
 @lru_cache(1)
 def _word_ids(shared: Broadcast) -> WordIds:
     """One for all tasks of a worker."""
-    return WordIds(shared.value)
+    words = WordIds(shared.value)
+    # Garbage collections would go through all known words again and again.
+    gc.freeze()
+    return words
 
 
 class OpenWindows:
