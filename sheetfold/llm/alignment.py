@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
@@ -60,16 +61,21 @@ def overlaps(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple((np.cumsum(m) - m)[ends] for m in marks)
 
 
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all lists in a row, and how many each has."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum()), sizes
+
+
 class Ragged:
     """Lists of numbers in a row."""
 
     def __init__(self) -> None:
         self.values, self.ends = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
-    def add(self, lists: list[list[int]]) -> None:
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.values = np.concatenate([self.values, np.fromiter(chain.from_iterable(lists), np.int64, sizes.sum())])
+        self.values = np.concatenate([self.values, values])
 
     def take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of some lists in a row, and how many each has."""
@@ -78,6 +84,18 @@ class Ragged:
         return self.values[np.arange(sizes.sum()) + np.repeat(self.ends[numbers] - before, sizes)], sizes
 
 
+def spelled_texts(values: np.ndarray, sizes: np.ndarray, strings: list[bytes], texts: list[bytes]) -> np.ndarray:
+    """Which texts are exactly what their tokens spell; ``sizes`` says how many of the ``values`` each text has."""
+    parts = [*map(strings.__getitem__, values.tolist())]
+    stops = np.append(0, np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts))))[np.cumsum(sizes)]
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    found, wanted = b"".join(parts), b"".join(texts)
+    if found == wanted:
+        return np.diff(stops, prepend=0) == lengths
+    starts = (stops - np.diff(stops, prepend=0)).tolist()
+    return np.array([found[a:b] == t for a, b, t in zip(starts, stops.tolist(), texts, strict=True)], bool)
+
+
 class Chunks(dict):
     """The tokens of texts, looked up chunk by chunk.
 
@@ -108,20 +126,43 @@ class Chunks(dict):
 
     def forget(self) -> None:
         self.clear()
+        self.new: list[str] = []
         self.ids_a, self.ids_b, self.spelled = Ragged(), Ragged(), np.zeros(0, bool)
 
-    def learn(self, chunks: list[str]) -> None:
-        ids_a = [e.ids for e in self.a.encode_batch_fast([f" {c}" for c in chunks], add_special_tokens=False)]
+    def __missing__(self, chunk: str) -> int:
+        """The number of a new chunk, whose tokens ``learn`` looks up with those of all others."""
+        number = self[chunk] = len(self)
+        self.new.append(chunk)
+        return number
+
+    def encoded(self, texts: list[str], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A's ids of all texts, which start with a space, and how many each has; ``sizes`` are the texts' in bytes.
+
+        The texts are encoded in a row, which takes far less time than one by one; only white space at the end of one
+        could join the next.
+        """
+        stops = [k for k, t in enumerate(texts, 1) if t[-1].isspace() or k == len(texts)]
+        rows = ["".join(texts[a:b]) for a, b in zip([0, *stops], stops, strict=False)]
+        ids = np.fromiter(chain.from_iterable(e.ids for e in self.a.encode_batch_fast(rows, add_special_tokens=False)), np.int64)
+        ends, wanted = np.append(0, np.cumsum(self.sizes_a[ids])), np.cumsum(sizes)
+        last = np.searchsorted(ends, wanted)
+        if ends[-1] == wanted[-1] and np.array_equal(ends[last], wanted):
+            return ids, np.diff(last, prepend=0)
+        # Some text is not what its tokens spell, so that their lengths do not tell where the next one starts.
+        return flat([e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def learn(self) -> None:
+        chunks = self.new
         # A chunk of nothing but its first space is a piece of its own; alone, B would skip it.
         ids_b = [ids if c else [self.b.piece_to_id(SPACE)] for c, ids in zip(chunks, self.b.encode(chunks, num_threads=1), strict=True)]
-        spelled = [
-            b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == f" {c}".encode()
-            for c, a, b in zip(chunks, ids_a, ids_b, strict=True)
-        ]
-        self.update(zip(chunks, range(len(self), len(self) + len(chunks)), strict=True))
-        self.ids_a.add(ids_a)
-        self.ids_b.add(ids_b)
-        self.spelled = np.concatenate([self.spelled, np.array(spelled, bool)])
+        texts = [f" {c}" for c in chunks]
+        wanted, spelled = [t.encode() for t in texts], np.ones(len(chunks), bool)
+        found_a = self.encoded(texts, np.fromiter(map(len, wanted), np.int64, len(wanted)))
+        for known, found, strings in (self.ids_a, found_a, self.bytes_a), (self.ids_b, flat(ids_b), self.bytes_b):
+            spelled &= spelled_texts(*found, strings, wanted)
+            known.add(*found)
+        self.spelled = np.concatenate([self.spelled, spelled])
+        self.new = []
 
     def tokens(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """The ids of all texts in a row, for A and B, and which text each token is in.
@@ -131,10 +172,10 @@ class Chunks(dict):
         if len(self) > REMEMBERED:
             self.forget()
         cut = [[c[1:] for c in _STARTS.split(f" {t}")] if _WIDE(f" {t}") else t.split(" ") if t else [] for t in texts]
-        if new := list(set(chain.from_iterable(cut)).difference(self)):
-            self.learn(new)
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
+        if self.new:
+            self.learn()
         owners = np.repeat(np.arange(len(cut)), counts)
         bad = np.bincount(owners, ~self.spelled[numbers], len(cut)) > 0
         numbers, owners = numbers[~bad[owners]], owners[~bad[owners]]
@@ -145,7 +186,10 @@ class Chunks(dict):
 @lru_cache(1)
 def _chunks(shared: Broadcast) -> Chunks:
     """One for all tasks of a worker."""
-    return Chunks(*shared.value)
+    chunks = Chunks(*shared.value)
+    # Garbage collections would go through all known chunks again and again.
+    gc.freeze()
+    return chunks
 
 
 @dataclass

@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -57,5 +58,15 @@ def test_alignment_and_counts(spark, files, shared_pairs):
         assert r[1:] == (n_a, n_b, groups.count(";") + bool(groups), len(links), best, sum(docs_with[p] for p in links), groups), texts[r.doc_id]
 
 
+def test_chunks_in_a_row_have_the_tokens_of_each_alone(files):
+    chunks, texts = Chunks(*files), [f" {p}" for p in ["the", "", "hat\n", *PARTS, "cat's", "12"]]
+    sizes = np.array([len(t.encode()) for t in texts])
+    alone = [chunks.a.encode(t, add_special_tokens=False).ids for t in texts]
+    # Where lengths do not fit, as with tokens that spell something else, texts are encoded one by one.
+    for given in sizes, sizes + 1:
+        ids, counts = chunks.encoded(texts, given)
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == alone
+
+
 def test_no_documents(spark, files):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), *files).count() == 0
